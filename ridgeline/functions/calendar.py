@@ -67,7 +67,7 @@ def iso_date(text: Column | str) -> Column:
     nulls all give null; nothing raises under ANSI mode.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def month_start(ts: Column | str) -> Column:

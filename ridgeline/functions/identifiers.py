@@ -49,7 +49,7 @@ def pesel_birth_date(national_id: Column | str) -> Column:
         century = F.when(in_band, F.lit(base)).otherwise(century)
         month = F.when(in_band, mm - offset).otherwise(month)
     text = F.format_string("%04d-%02d-%02d", century + yy, month, dd)
-    return F.when(p.rlike(_ELEVEN_DIGITS), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(p.rlike(_ELEVEN_DIGITS), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def pesel_sex(national_id: Column | str) -> Column:
