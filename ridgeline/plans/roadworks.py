@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.calendar import calendar_days, within_year
 from ridgeline.functions.text import two_decimals
-from ridgeline.operators.dedup import distinct_by_key
+from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.operators.nearest import nearest_target
 from ridgeline.sources.storage import run_folder, write_table
@@ -114,13 +114,16 @@ def works_per_state_year(works: DataFrame) -> DataFrame:
 
 def curate_works(works: DataFrame) -> DataFrame:
     """Distinct reports with km, days and start year; ``rejected`` when they end
-    before they start."""
-    unique = _unique(works, "state", "city", "start_time", "end_time", "distance_mi", "description")
+    before they start. Rows come range-partitioned by state and start year,
+    the layout of the curated table."""
+    cols = ["work_id", "state", "city", "start_time", "end_time", "distance_mi", "description"]
+    dated = works.select(*cols, F.year("start_time").alias("start_year"))
+    unique = distinct_for_layout(dated, ["state", "start_year"], "work_id")
     return unique.select(
         "work_id", "state", "city", "start_time", "end_time", "distance_mi",
         (F.col("distance_mi") * F.lit(KM_PER_MILE)).alias("distance_km"),
         calendar_days("end_time", "start_time").alias("days"),
-        F.year("start_time").alias("start_year"),
+        "start_year",
         "description",
         F.coalesce(F.col("end_time") < F.col("start_time"), F.lit(False)).alias("rejected"),
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators.dedup import distinct_by_key
+from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.plans import transactions as tx
 from ridgeline.sources.schemas import CARD_TXNS
 from ridgeline.sources.storage import cut_lineage, run_folder, write_table
@@ -37,12 +37,14 @@ def rejection_reason(txn_ts: str = TS) -> Column:
 
 
 def judge_transactions(txns: DataFrame) -> DataFrame:
-    """Distinct transactions with ``reason`` (null when valid), year and month."""
-    return distinct_by_key(txns.select(*TXN_COLUMNS), "txn_id").select(
-        *TXN_COLUMNS,
-        rejection_reason().alias("reason"),
-        F.year(TS).alias("year"),
-        F.month(TS).alias("month"),
+    """Distinct transactions with ``reason`` (null when valid), year and month.
+
+    Rows are range-partitioned by year, month and ``txn_id`` while copies are
+    removed, so the later write partitioned by month opens few files per task.
+    """
+    dated = txns.select(*TXN_COLUMNS, F.year(TS).alias("year"), F.month(TS).alias("month"))
+    return distinct_for_layout(dated, ["year", "month"], "txn_id").select(
+        *TXN_COLUMNS, rejection_reason().alias("reason"), "year", "month"
     )
 
 
