@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from ridgeline.operators.joins import broadcast_if_small
+from ridgeline.sources.storage import cut_lineage
 
 # Grid cell sizes in degrees, finest first; each divides 360.
 DEFAULT_CELL_DEGREES: tuple[float, ...] = (0.5, 4.0, 30.0)
@@ -66,16 +67,18 @@ def nearest_target(
 ) -> DataFrame:
     """One row per query with a position: ``query_id``, target id and columns, distance_km.
 
-    ``targets`` must be small enough to broadcast after its size check;
-    queries with a null coordinate are left out.
+    Queries are distinct (id, lat, lng) rows; one with a null coordinate is
+    left out. ``targets`` is broadcast only after its size check.
     """
     keep = [target_id, target_lat, target_lng, *target_columns]
     t = targets.where(F.col(target_lat).isNotNull() & F.col(target_lng).isNotNull()).select(
         *[F.col(c).alias(f"_t_{c}") for c in keep]
     )
-    pending = queries.where(
-        F.col(query_lat).isNotNull() & F.col(query_lng).isNotNull()
-    ).select(query_id, query_lat, query_lng)
+    pending = (
+        queries.where(F.col(query_lat).isNotNull() & F.col(query_lng).isNotNull())
+        .select(query_id, query_lat, query_lng)
+        .distinct()
+    )
     resolved: list[DataFrame] = []
     out_cols = [
         F.col(query_id),
@@ -83,7 +86,9 @@ def nearest_target(
         *[F.col(f"_t_{c}").alias(c) for c in target_columns],
         F.col("distance_km"),
     ]
-    best_order = Window.partitionBy(query_id).orderBy(
+    # Partitioning by all query columns matches the distinct queries' layout,
+    # so ranking candidates needs no shuffle of its own.
+    best_order = Window.partitionBy(query_id, query_lat, query_lng).orderBy(
         F.col("distance_km").asc_nulls_last(), F.col(f"_t_{target_id}").asc_nulls_last()
     )
     for cell in cell_degrees:
@@ -104,8 +109,12 @@ def nearest_target(
                 F.col(f"_t_{target_lng}"),
             ),
         )
-        best = candidates.withColumn("_rank", F.row_number().over(best_order)).where(
-            F.col("_rank") == 1
+        # Each pass's winners are checkpointed so later passes and the final
+        # union read them instead of recomputing the joins above.
+        best = cut_lineage(
+            candidates.withColumn("_rank", F.row_number().over(best_order)).where(
+                F.col("_rank") == 1
+            )
         )
         final = F.col("distance_km") <= F.col("_safe_km")
         resolved.append(best.where(final).select(*out_cols))

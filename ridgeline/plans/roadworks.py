@@ -86,7 +86,8 @@ def unmatched_work_cities(works: DataFrame, cities: DataFrame, year: int = 2020)
 
 def nearest_city(works: DataFrame, cities: DataFrame, year: int = 2020) -> DataFrame:
     """The closest directory city to the start point of each work of ``year``."""
-    w = works_in_year(works, year, "start_lat", "start_lng")
+    kept = works.where(within_year("start_time", year) & within_year("end_time", year))
+    w = kept.select("work_id", "start_lat", "start_lng")
     return nearest_target(
         w, cities,
         "work_id", "start_lat", "start_lng",
