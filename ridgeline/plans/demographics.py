@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.text import two_decimals
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.sources.schemas import RACE_SHARES
-from ridgeline.sources.storage import run_folder, write_table
+from ridgeline.sources.storage import run_folder, write_tables
 from ridgeline.sources.tables import read_table
 
 SHARE_COLUMNS = [share for _, share in RACE_SHARES]
@@ -168,9 +168,8 @@ def demographics_report(
         "unmatched_shares": unmatched_shares(shares, cities),
         "unmatched_cities": unmatched_cities(cities, shares),
     }
-    for name, df in outputs.items():
-        write_table(df, f"{out_dir}/{name}", mode=mode)
-    return cities.sparkSession.read.parquet(f"{out_dir}/population_by_race")
+    paths = write_tables(outputs, out_dir, mode)
+    return cities.sparkSession.read.parquet(paths["population_by_race"])
 
 
 # --------------------------------------------------------------------------

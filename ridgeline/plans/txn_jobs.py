@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.plans import transactions as tx
 from ridgeline.sources.schemas import CARD_TXNS
-from ridgeline.sources.storage import cut_lineage, run_folder, write_table
+from ridgeline.sources.storage import cut_lineage, run_folder, write_table, write_tables
 from ridgeline.sources.tables import read_table
 
 TS = "trans_date_trans_time"
@@ -89,10 +89,9 @@ def exploration_report(txns: DataFrame, out_dir: str, mode: str = "errorifexists
     used = ["txn_id", TS, "gender", "city_pop", "amt", "category", "city", "state", "job", "dob"]
     once = cut_lineage(distinct_by_key(txns, "txn_id", used))
     spark = txns.sparkSession
+    paths = write_tables({name: stage(once) for name, stage in EXPLORATION_STAGES.items()}, out_dir, mode)
     counts = None
-    for name, stage in EXPLORATION_STAGES.items():
-        path = f"{out_dir}/{name}"
-        write_table(stage(once), path, mode=mode)
+    for name, path in paths.items():
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("result"), F.lit(path).alias("path"), "rows"
         )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +74,25 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
+
+
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    out_dir: str,
+    mode: str = "errorifexists",
+    concurrency: int = 4,
+) -> dict[str, str]:
+    """Write independent tables under ``out_dir``, several jobs at a time.
+
+    Spark runs jobs submitted from different threads side by side, so small
+    aggregations that each leave most executors idle share the cluster
+    instead of queueing. Returns the path of each table.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [
+            pool.submit(write_table, df, paths[name], (), mode) for name, df in tables.items()
+        ]
+        for f in futures:
+            f.result()
+    return paths
