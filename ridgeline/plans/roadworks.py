@@ -113,6 +113,28 @@ def works_per_state_year(works: DataFrame) -> DataFrame:
     )
 
 
+def state_work_density(works: DataFrame, cities: DataFrame) -> DataFrame:
+    """Distinct works per state code beside the state's listed population and
+    works per 100,000 residents (null without a positive population).
+
+    Both sides are aggregated to one row per state before they meet, so the
+    join moves only a few rows whatever the size of the works table.
+    """
+    per_state = _unique(works, "state").groupBy("state").agg(F.count(F.lit(1)).alias("works"))
+    population = cities.groupBy(F.col("state_id").alias("state")).agg(
+        F.sum(F.col("population").cast("long")).alias("population")
+    )
+    joined = per_state.join(broadcast_if_small(population), "state", "left")
+    return joined.select(
+        "state",
+        "works",
+        "population",
+        F.when(F.col("population") > 0, F.col("works") * 100_000 / F.col("population")).alias(
+            "works_per_100k"
+        ),
+    )
+
+
 def curate_works(works: DataFrame) -> DataFrame:
     """Distinct reports with km, days and start year; ``rejected`` when they end
     before they start. Rows come range-partitioned by state and start year,
@@ -202,6 +224,10 @@ def works_per_state_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return works_per_state_year(_works(spark, tables_dir))
 
 
+def state_work_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_work_density(_works(spark, tables_dir), _cities(spark, tables_dir))
+
+
 def roadworks_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roadworks_ingest(_works(spark, tables_dir), run_folder(spark, "roadworks_ingest"))
 
@@ -272,3 +298,11 @@ SELECT work_id, c.city_id, w.state, w.city, start_time, end_time,
        distance_mi * 1.61 AS distance_km, {_DAYS} AS days, c.lat, c.lng
 FROM w JOIN city_directory c ON w.state = c.state_id AND w.city = c.city
 WHERE {_IN_2020}"""
+
+STATE_WORK_DENSITY_SQL = _UNIQUE_WORKS + """
+, p AS (SELECT state_id AS state, CAST(sum(population) AS BIGINT) AS population
+        FROM city_directory GROUP BY state_id),
+n AS (SELECT state, count(*) AS works FROM w GROUP BY state)
+SELECT n.state, works, population,
+       CASE WHEN population > 0 THEN works * 100000 / population END AS works_per_100k
+FROM n LEFT JOIN p ON n.state = p.state"""

@@ -211,6 +211,35 @@ def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 12) -> DataFrame
     )
 
 
+def fraud_rate_by_hour(txns: DataFrame) -> DataFrame:
+    """Transactions, frauds, fraud rate and mean amount per hour of the day."""
+    return (
+        _unique(txns, TS, "amt", "is_fraud")
+        .groupBy(F.hour(TS).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+            F.avg("amt").alias("avg_amt"),
+        )
+        .select("hour", "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("fraud_rate"), "avg_amt")
+    )
+
+
+def merchant_distance_by_category(txns: DataFrame) -> DataFrame:
+    """Great-circle km from the holder's home to the merchant, per category and
+    fraud flag: transactions with both positions, mean and largest distance."""
+    from ridgeline.functions.geo import haversine_km
+
+    km = haversine_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))
+    return (
+        _unique(txns, "category", "is_fraud", "lat", "long", "merch_lat", "merch_long")
+        .select("category", "is_fraud", km.alias("km"))
+        .where(F.col("km").isNotNull())
+        .groupBy("category", "is_fraud")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("km").alias("avg_km"), F.max("km").alias("max_km"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Age of card holders
 # --------------------------------------------------------------------------
@@ -458,6 +487,14 @@ def fraud_rate_by_state_year_job(spark: SparkSession, tables_dir: str) -> DataFr
     return fraud_rate_by_state_year(_txns(spark, tables_dir))
 
 
+def fraud_rate_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud_rate_by_hour(_txns(spark, tables_dir))
+
+
+def merchant_distance_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merchant_distance_by_category(_txns(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each exact query returns, over
 # the stored tables registered as views under their own names.
@@ -581,3 +618,19 @@ CAST_COLUMNS_SQL = _UNIQUE_TXNS + """
 SELECT txn_id, CAST(trunc(amt) AS INTEGER) AS amt_int, CAST(txn_id AS VARCHAR) AS txn_id_text,
        CAST(city_pop AS VARCHAR) AS city_pop_text
 FROM t"""
+
+FRAUD_RATE_BY_HOUR_SQL = _UNIQUE_TXNS + """
+SELECT CAST(hour(trans_date_trans_time) AS INTEGER) AS hour, count(*) AS n,
+       count_if(is_fraud = 1) AS n_fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate,
+       avg(amt) AS avg_amt
+FROM t GROUP BY 1"""
+
+MERCHANT_DISTANCE_BY_CATEGORY_SQL = _UNIQUE_TXNS + """
+, d AS (SELECT category, is_fraud,
+              2 * 6371.0 * asin(sqrt(least(1.0,
+                pow(sin(radians(merch_lat - lat) / 2), 2)
+                + cos(radians(lat)) * cos(radians(merch_lat))
+                  * pow(sin(radians(merch_long - long) / 2), 2)))) AS km
+       FROM t)
+SELECT category, is_fraud, count(*) AS n, avg(km) AS avg_km, max(km) AS max_km
+FROM d WHERE km IS NOT NULL GROUP BY ALL"""

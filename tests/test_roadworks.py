@@ -20,6 +20,7 @@ CASES = [
     ("nearest_city", rw.nearest_city, rw.NEAREST_CITY_SQL),
     ("works_per_state_year", lambda w, c: rw.works_per_state_year(w), rw.WORKS_PER_STATE_YEAR_SQL),
     ("roadworks_enriched", rw.roadworks_enriched, rw.ROADWORKS_ENRICHED_SQL),
+    ("state_work_density", rw.state_work_density, rw.STATE_WORK_DENSITY_SQL),
 ]
 
 

@@ -35,6 +35,8 @@ ORACLE_CASES = [
     (tx.top_fraud_per_category, tx.TOP_FRAUD_PER_CATEGORY_SQL),
     (tx.card_trend, tx.CARD_TREND_SQL),
     (tx.cast_columns, tx.CAST_COLUMNS_SQL),
+    (tx.fraud_rate_by_hour, tx.FRAUD_RATE_BY_HOUR_SQL),
+    (tx.merchant_distance_by_category, tx.MERCHANT_DISTANCE_BY_CATEGORY_SQL),
 ]
 
 
