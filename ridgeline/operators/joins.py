@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
+# Largest dimension shipped whole to every executor: rows, and bytes of its
+# rows written as JSON text (an upper bound on their size in memory, give or
+# take a small constant per field).
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven below ``max_rows``.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven to hold at most ``max_rows``
+    rows and ``max_bytes`` bytes.
 
-    The count runs one small job on the dimension side. Above the bound the
-    frame is returned unchanged, so Spark falls back to a shuffled join.
+    The check is one small job that reads at most ``max_rows + 1`` rows of
+    the dimension side. Above either bound the frame is returned unchanged
+    and Spark plans a shuffled join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = (
+        df.limit(max_rows + 1)
+        .agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)))
+        .first()
+    )
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

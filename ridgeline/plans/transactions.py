@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.calendar import month_start, months_between
 from ridgeline.operators.dedup import distinct_by_key
-from ridgeline.operators.ranking import extreme_row
 from ridgeline.operators.sequence import pair_trend
 from ridgeline.operators.stats import profile, spread
 from ridgeline.sources.tables import read_table
@@ -311,16 +310,20 @@ def card_activity_span(txns: DataFrame) -> DataFrame:
 
 
 def first_last_transaction(txns: DataFrame) -> DataFrame:
-    """The earliest and the latest transaction, by time then txn_id."""
-    cols = ["txn_id", F.col(TS).alias("ts"), "cc_num", "amt"]
-    rows = txns.select("txn_id", TS, "cc_num", "amt")
-    first = extreme_row(rows, [F.col(TS).asc(), F.col("txn_id").asc()]).select(
-        F.lit("first").alias("position"), *cols
+    """The earliest and the latest transaction, by time then txn_id.
+
+    One pass: the minimum and maximum of (time, txn_id, card, amount) in a
+    single global aggregation, then one row for each end.
+    """
+    row = F.struct(F.col(TS).alias("ts"), "txn_id", "cc_num", "amt")
+    ends = txns.agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    pair = F.array(
+        F.struct(F.lit("first").alias("position"), F.col("first").alias("r")),
+        F.struct(F.lit("last").alias("position"), F.col("last").alias("r")),
     )
-    last = extreme_row(rows, [F.col(TS).desc(), F.col("txn_id").desc()]).select(
-        F.lit("last").alias("position"), *cols
+    return ends.select(F.inline(pair)).select(
+        "position", "r.txn_id", "r.ts", "r.cc_num", "r.amt"
     )
-    return first.unionByName(last)
 
 
 # --------------------------------------------------------------------------
