@@ -152,7 +152,7 @@ def curate_works(works: DataFrame) -> DataFrame:
     )
 
 
-def roadworks_ingest(works: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+def roadworks_ingest(works: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
     """Write accepted reports partitioned by state and start year, and the
     rejected ones to a quarantine table; return the accepted reports.
 
