@@ -73,3 +73,12 @@ def iso_date(text: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of ``ts``, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` truncated to the hour, staying zone-free (``date_trunc`` would
+    return a zoned timestamp interpreted in the session time zone)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )

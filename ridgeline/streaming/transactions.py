@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridgeline.functions.calendar import hour_start
 from ridgeline.operators.sequence import minute_bucket, pair_segments, stitch_segments
 from ridgeline.plans.txn_jobs import TXN_COLUMNS, rejection_reason
 from ridgeline.sources.schemas import CARD_TXNS
@@ -187,7 +188,7 @@ def start_category_hourly(
         .groupBy(
             "category",
             F.window("event_time", "1 hour").alias("w"),
-            F.date_trunc("hour", F.col(TS)).alias("window_start"),
+            hour_start(TS).alias("window_start"),
         )
         .agg(
             F.count(F.lit(1)).alias("n"),
