@@ -3,12 +3,15 @@
 Every query keeps its progress and state in a checkpoint folder, so a
 stopped query resumes where it left off without losing or recounting rows.
 
+* No row is ever dropped for being late, however late it is: event time is
+  never used as a watermark. Late rows count in their own year, hour or
+  place in a card's sequence.
 * Repeated deliveries are removed with ``dropDuplicatesWithinWatermark`` on
-  ``txn_id``: the state holds only keys younger than the allowed lateness.
-* Rows may arrive late by up to the allowed lateness (default 30 days) and
-  still count in their own year, hour or place in a card's sequence. The
-  watermark runs on ``event_time``, the transaction time as a zoned
-  timestamp; outputs keep the zone-free source column.
+  ``txn_id`` under a watermark on arrival time, the micro-batch timestamp,
+  which is fixed per batch and replayed unchanged. A key stays in the state
+  for ``copy_window`` of arrival time after it was last seen; copies in the
+  same or nearby micro-batches always meet, also across a restart, because
+  the watermark only moves with arriving batches.
 * Curated ingest is an append-only file sink, exactly once through the
   sink's commit log. Curated and rejected rows go to one sink, partitioned by
   outcome, year and month, so one pass and one deduplication state serve
@@ -17,10 +20,11 @@ stopped query resumes where it left off without losing or recounting rows.
   changed, tagged with the batch id, to a change log. Readers keep the
   latest version of each group. A batch replayed after a failure writes the
   same rows under the same id, so replays never double count.
-* Card trends keep their rows by day and their results per card and hour
+* Card trends store their rows by month and their results per card and hour
   bucket (see ``ridgeline.operators.sequence``): each micro-batch recomputes
   only the buckets it touched, and a card with a large share of all rows
-  never concentrates its state in one place.
+  never concentrates its work in one task. Copies need no removal there,
+  since an exact copy next to its original is an equal pair.
 """
 
 from __future__ import annotations
@@ -37,7 +41,8 @@ from ridgeline.plans.txn_jobs import TXN_COLUMNS, rejection_reason
 from ridgeline.sources.schemas import CARD_TXNS
 
 TS = "trans_date_trans_time"
-DEFAULT_LATENESS = "30 days"
+# How long, in arrival time, a transaction id is remembered for deduplication.
+DEFAULT_COPY_WINDOW = "6 hours"
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -61,16 +66,16 @@ def read_transaction_stream(
     return reader.parquet(table_path)
 
 
-def _event_time(stream: DataFrame, lateness: str) -> DataFrame:
-    return stream.withColumn("event_time", F.col(TS).cast("timestamp")).withWatermark(
-        "event_time", lateness
+def _unique(stream: DataFrame, copy_window: str) -> DataFrame:
+    """Drop repeated deliveries seen within ``copy_window`` of arrival time."""
+    arrived = stream.withColumn("_arrival", F.current_timestamp())
+    return (
+        arrived.withWatermark("_arrival", copy_window)
+        .dropDuplicatesWithinWatermark(["txn_id"])
+        .drop("_arrival")
     )
 
 
-def _unique(stream: DataFrame, lateness: str) -> DataFrame:
-    return _event_time(stream, lateness).dropDuplicatesWithinWatermark(["txn_id"])
-
-
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -87,12 +92,12 @@ def start_ingest(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    lateness: str = DEFAULT_LATENESS,
+    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Deduplicate, judge and append transactions to the curated and
     quarantine tables under ``out_dir``."""
-    judged = _unique(stream, lateness).select(
+    judged = _unique(stream, copy_window).select(
         *TXN_COLUMNS,
         rejection_reason().alias("reason"),
         F.year(TS).alias("year"),
@@ -151,11 +156,11 @@ def start_state_year_stats(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    lateness: str = DEFAULT_LATENESS,
+    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Distinct transactions and amount statistics per state and year."""
-    agg = _unique(stream, lateness).groupBy("state", F.year(TS).alias("year")).agg(
+    agg = _unique(stream, copy_window).groupBy("state", F.year(TS).alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("amt").alias("avg_amt"),
         F.min("amt").alias("min_amt"),
@@ -175,27 +180,22 @@ def start_category_hourly(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    lateness: str = DEFAULT_LATENESS,
+    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Transactions, frauds and spend per category and clock hour.
 
-    The event-time window in the key lets Spark drop the state of hours older
-    than the watermark; the zone-free hour is the reported key.
+    The state holds one row per category and hour, bounded by the time span
+    covered, not by the number of transactions.
     """
     agg = (
-        _unique(stream, lateness)
-        .groupBy(
-            "category",
-            F.window("event_time", "1 hour").alias("w"),
-            hour_start(TS).alias("window_start"),
-        )
+        _unique(stream, copy_window)
+        .groupBy("category", hour_start(TS).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
             F.sum("amt").alias("total_amt"),
         )
-        .drop("w")
     )
     return _start_changes(agg, out_dir, checkpoint, trigger, wait)
 
@@ -248,7 +248,6 @@ def start_card_trend(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    lateness: str = DEFAULT_LATENESS,
     bucket_minutes: int = 60,
     wait: bool = True,
 ) -> StreamingQuery:
@@ -256,11 +255,11 @@ def start_card_trend(
 
     A late row lands in the bucket of its own time and that bucket's segment
     is recomputed in order, so the pairs around the late row change as they
-    should. Buckets spread a card holding a large share of the rows over
-    many keys and tasks.
+    should, however late it is. Buckets spread a card holding a large share
+    of the rows over many keys and tasks.
     """
     rows = (
-        _unique(stream.where(F.col("amt").isNotNull()), lateness)
+        stream.where(F.col("amt").isNotNull())
         .select(
             "cc_num",
             TS,

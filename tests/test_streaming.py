@@ -55,9 +55,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,start,read,sql", CASES, ids=[c[0] for c in CASES])
-def test_restart_gives_batch_result(spark, scratch_dir, name, start, read, sql):
-    table, parts = _slices(data_dir("sf0.01"))
+def test_restart_gives_batch_result(spark, scratch_dir, folder, name, start, read, sql):
+    table, parts = _slices(data_dir(folder))
     source = os.path.join(scratch_dir, "in")
     names = [f"part-{i}.parquet" for i in range(len(parts))]
     _write(parts[:2], source, names[:2])
