@@ -230,7 +230,7 @@ def demographics_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Answer SQL (DuckDB dialect): what each exact query returns
 # --------------------------------------------------------------------------
 
 _SHARES = ", ".join(SHARE_COLUMNS)

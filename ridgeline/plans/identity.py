@@ -149,7 +149,7 @@ def custom_rule_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Answer SQL (DuckDB dialect): what each exact query returns
 # --------------------------------------------------------------------------
 
 _PESEL_OK = """coalesce(regexp_full_match(national_id, '[0-9]{11}') AND (

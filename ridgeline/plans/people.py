@@ -197,7 +197,7 @@ def people_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Answer SQL (DuckDB dialect): what each exact query returns
 # --------------------------------------------------------------------------
 
 _VALID_DATE = """CASE WHEN regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

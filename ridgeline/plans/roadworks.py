@@ -156,7 +156,7 @@ def roadworks_ingest(works: DataFrame, out_dir: str, mode: str = "overwrite") ->
     """Write accepted reports partitioned by state and start year, and the
     rejected ones to a quarantine table; return the accepted reports.
 
-    One pass writes both: the verdict is a partition column of a single
+    One pass writes both: the outcome is a partition column of a single
     write, so ``curated`` and ``quarantine`` are its two top-level folders.
     """
     curated = curate_works(works).withColumn(
@@ -240,7 +240,7 @@ def roadworks_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Answer SQL (DuckDB dialect): what each exact query returns
 # --------------------------------------------------------------------------
 
 _UNIQUE_WORKS = "WITH w AS (SELECT DISTINCT * FROM road_works) "

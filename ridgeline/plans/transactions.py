@@ -499,7 +499,7 @@ def merchant_distance_by_category_job(spark: SparkSession, tables_dir: str) -> D
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each exact query returns, over
+# Answer SQL (DuckDB dialect) stating what each exact query returns, over
 # the stored tables registered as views under their own names.
 # --------------------------------------------------------------------------
 

@@ -1,7 +1,7 @@
 """Card transaction jobs that write tables: curation with quarantine, and the
 exploration report.
 
-Curation deduplicates on ``txn_id``, judges every transaction once and writes
+Curation deduplicates on ``txn_id``, checks every transaction once and writes
 curated and rejected rows in one pass, partitioned by outcome, year and month
 of the transaction; ``outcome=curated`` and ``outcome=rejected`` are the two
 tables. Rerunning with ``mode="overwrite"`` replaces exactly the partitions
@@ -36,7 +36,7 @@ def rejection_reason(txn_ts: str = TS) -> Column:
     )
 
 
-def judge_transactions(txns: DataFrame) -> DataFrame:
+def classify_transactions(txns: DataFrame) -> DataFrame:
     """Distinct transactions with ``reason`` (null when valid), year and month.
 
     Rows are range-partitioned by year, month and ``txn_id`` while copies are
@@ -50,10 +50,10 @@ def judge_transactions(txns: DataFrame) -> DataFrame:
 
 def ingest_transactions(txns: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
     """Write curated and rejected transactions under ``out_dir`` in one pass."""
-    judged = judge_transactions(txns).withColumn(
+    classified = classify_transactions(txns).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "curated").otherwise("rejected")
     )
-    write_table(judged, out_dir, partition_by=["outcome", "year", "month"], mode=mode)
+    write_table(classified, out_dir, partition_by=["outcome", "year", "month"], mode=mode)
 
 
 def read_curated(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def state_year_stats_table_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Answer SQL (DuckDB dialect): what each exact query returns
 # --------------------------------------------------------------------------
 
 _REASON = """CASE WHEN amt IS NULL THEN 'amt_missing'

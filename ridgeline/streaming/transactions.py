@@ -95,16 +95,16 @@ def start_ingest(
     copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Deduplicate, judge and append transactions to the curated and
+    """Deduplicate, check and append transactions to the curated and
     quarantine tables under ``out_dir``."""
-    judged = _unique(stream, copy_window).select(
+    classified = _unique(stream, copy_window).select(
         *TXN_COLUMNS,
         rejection_reason().alias("reason"),
         F.year(TS).alias("year"),
         F.month(TS).alias("month"),
     ).withColumn("outcome", F.when(F.col("reason").isNull(), "curated").otherwise("rejected"))
     query = (
-        judged.writeStream.format("parquet")
+        classified.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("outcome", "year", "month")
         .option("checkpointLocation", checkpoint)
@@ -329,7 +329,7 @@ def stream_card_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the final results
+# Answer SQL (DuckDB dialect): what each exact query returns of the final results
 # --------------------------------------------------------------------------
 
 STREAM_TXN_INGEST_SQL = """

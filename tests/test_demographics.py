@@ -1,4 +1,4 @@
-"""Demographic joins, coverage and allocation against reference SQL."""
+"""Demographic joins, coverage and allocation against answer SQL."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_answer_sql(spark, folder, name, query, sql):
     d = data_dir(folder)
     cities = read_table(spark, d, "city_directory")
     shares = read_table(spark, d, "state_race_shares")

@@ -1,4 +1,4 @@
-"""PESEL and card-number rules: published vectors, reference SQL, properties."""
+"""PESEL and card-number rules: published vectors, answer SQL, properties."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_answer_sql(spark, folder, query, sql):
     d = data_dir(folder)
     assert_same_rows(spark_rows(query(read_table(spark, d, "identities"))), duck_rows(duck_for(d), sql))
 

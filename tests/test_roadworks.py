@@ -1,4 +1,4 @@
-"""Road-work analyses against reference SQL, plus year and distance edge cases."""
+"""Road-work analyses against answer SQL, plus year and distance edge cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_answer_sql(spark, folder, name, query, sql):
     d = data_dir(folder)
     works = read_table(spark, d, "road_works")
     cities = read_table(spark, d, "city_directory")

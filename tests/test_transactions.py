@@ -1,4 +1,4 @@
-"""Transaction analyses against their reference SQL, plus edge cases."""
+"""Transaction analyses against their answer SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ ORACLE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_answer_sql(spark, folder, query, sql):
     txns = read_table(spark, data_dir(folder), "card_txns")
     con = duck_for(data_dir(folder))
     assert_same_rows(spark_rows(query(txns)), duck_rows(con, sql))
