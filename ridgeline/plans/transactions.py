@@ -8,7 +8,8 @@ of only the columns a query reads); measures that copies cannot change
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.group import GroupedData
 from pyspark.sql import functions as F
 
 from ridgeline.functions.calendar import month_start, months_between
@@ -34,7 +35,11 @@ def _year() -> Column:
 
 
 def state_year_stats(txns: DataFrame) -> DataFrame:
-    """Mean, minimum and maximum amount per state and calendar year."""
+    """Mean, minimum and maximum amount per state and calendar year.
+
+    Plan: scan of four columns, one shuffle removing repeated deliveries,
+    then partial and final aggregation on (state, year).
+    """
     return (
         _unique(txns, "state", TS, "amt")
         .groupBy("state", _year())
@@ -285,7 +290,7 @@ def under_age_count(txns: DataFrame, limit: int = 21) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _span(grouped_rows, n: Column | None = None) -> DataFrame:
+def _span(grouped_rows: DataFrame | GroupedData, n: Column | None = None) -> DataFrame:
     aggs = [F.min(TS).alias("first_ts"), F.max(TS).alias("last_ts")]
     if n is not None:
         aggs.insert(0, n.alias("n"))
@@ -332,8 +337,6 @@ def first_last_transaction(txns: DataFrame) -> DataFrame:
 
 
 def _top_amounts(txns: DataFrame, n: int) -> DataFrame:
-    from pyspark.sql import Window
-
     # Copies share (amt, txn_id), so a dense rank over that unique pair ranks
     # transactions, not rows; Spark limits each group to n ranks before the
     # shuffle, and only the few surviving copies are then deduplicated.
