@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,10 +36,11 @@ def profile(
 ) -> DataFrame:
     """One typed row per column: n, mean, stddev, min, quartiles, max.
 
-    Quartiles come from ``percentile_approx``, whose answer is a value of the
-    column with rank within ``n / accuracy`` of the exact rank. All columns
-    are profiled in one pass and the wide row is then unpivoted, so the scan
-    and aggregation run once whatever the number of columns.
+    Counts and moments of all columns come from one global aggregation,
+    which yields a row even for empty input. Quartiles come from
+    :func:`grouped_percentiles` over the columns unpivoted to (column, value):
+    each is a value of the column whose rank is within
+    ``(3 / accuracy) * n`` of the exact rank.
     """
     aggs: list[Column] = []
     for c in columns:
@@ -49,26 +50,122 @@ def profile(
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile_approx(x, list(quantiles), accuracy).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
-    rows = []
-    for c in columns:
-        q = F.col(f"{c}__q")
-        quartiles = [q.getItem(i).alias(f"q{int(p * 100)}") for i, p in enumerate(quantiles)]
-        rows.append(
-            wide.select(
+    per_column = F.array(
+        *[
+            F.struct(
                 F.lit(c).alias("column"),
                 F.col(f"{c}__n").alias("n"),
                 F.col(f"{c}__mean").alias("mean"),
                 F.col(f"{c}__stddev").alias("stddev"),
                 F.col(f"{c}__min").alias("min"),
-                *quartiles,
                 F.col(f"{c}__max").alias("max"),
             )
+            for c in columns
+        ]
+    )
+    basic = df.agg(*aggs).select(F.inline(per_column))
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], list(columns), "column", "value"
+    )
+    quartiles = grouped_percentiles(long, ["column"], "value", quantiles, accuracy)
+    q = F.col("q")
+    named = [q.getItem(i).alias(f"q{int(round(p * 100))}") for i, p in enumerate(quantiles)]
+    return basic.join(quartiles.drop("n"), "column", "left").select(
+        "column", "n", "mean", "stddev", "min", *named, "max"
+    )
+
+
+def tree_percentiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percentiles: Sequence[float],
+    accuracy: int = 10_000,
+    points: int = 10_000,
+    fan_in: int = 64,
+) -> DataFrame:
+    """Approximate percentiles per group, merged in two levels.
+
+    A plain ``percentile_approx`` merges every map task's sketch of a group
+    in one reducer, so a few groups over a very large input funnel all
+    sketches into a few tasks. Here each group is first summarised per slice
+    of map tasks (``fan_in`` slices) at ``points + 1`` evenly spaced ranks;
+    the slices' points, each standing for ``1 / points`` of its slice's rows,
+    are then merged per group by a running weight. A returned value is a
+    value of the group whose rank is within
+    ``(1 / accuracy + 1 / points) * n`` of the exact rank ``ceil(p * n)``.
+
+    Returns ``group`` columns, ``n`` (non-null values) and ``q`` (an array
+    aligned with ``percentiles``).
+    """
+    grid = [i / points for i in range(points + 1)]
+    rows = df.where(F.col(value).isNotNull())
+    sliced = rows.groupBy(
+        *group, F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_slice")
+    ).agg(
+        F.count(F.lit(1)).alias("_m"),
+        F.percentile_approx(F.col(value).cast("double"), grid, accuracy).alias("_q"),
+    )
+    pts = sliced.select(
+        *group, "_slice", "_m", F.posexplode("_q").alias("_i", "_v")
+    ).where(F.col("_i") > 0)
+    keys = list(group)
+    upto = Window.partitionBy(*keys).orderBy("_v", "_slice", "_i").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy(*keys)
+    weighted = pts.select(
+        *keys,
+        "_v",
+        F.sum(F.col("_m") / points).over(upto).alias("_w"),
+        F.sum(F.when(F.col("_i") == points, F.col("_m"))).over(whole).alias("_n"),
+    )
+    # The running weight of a value undercounts its rank by less than
+    # n / points (each slice rounds down by less than one point's weight), so
+    # the threshold is lowered by that much: when the slice summaries are
+    # exact the pick is the value at exactly rank ceil(p * n).
+    slack = F.col("_n") / points
+    picks = [
+        F.min(F.when(F.col("_w") >= F.ceil(F.lit(p) * F.col("_n")) - slack - 1e-9, F.col("_v")))
+        for p in percentiles
+    ]
+    return weighted.groupBy(*keys).agg(
+        F.max("_n").cast("long").alias("n"), F.array(*picks).alias("q")
+    )
+
+
+# Inputs up to this size (the optimizer's estimate) feed at most about a
+# thousand map tasks of 128 MB, whose sketches one reducer merges cheaply.
+DIRECT_MERGE_LIMIT_BYTES = 128 * 1024**3
+
+
+def grouped_percentiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percentiles: Sequence[float],
+    accuracy: int = 10_000,
+    direct_merge_limit_bytes: int = DIRECT_MERGE_LIMIT_BYTES,
+) -> DataFrame:
+    """Approximate percentiles per group: ``group`` columns, ``n`` and ``q``.
+
+    While the input is estimated at most ``direct_merge_limit_bytes``, one
+    ``percentile_approx`` per group is merged in one reducer (rank error at
+    most ``n / accuracy``). Larger inputs use :func:`tree_percentiles` with
+    ``accuracy`` points (rank error below ``3 * n / accuracy``), so no group
+    funnels an unbounded number of sketches into one task. The estimate comes
+    from the optimized plan; nothing is executed to choose.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) <= direct_merge_limit_bytes:
+        return (
+            df.where(F.col(value).isNotNull())
+            .groupBy(*group)
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.percentile_approx(F.col(value).cast("double"), list(percentiles), accuracy).alias("q"),
+            )
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return tree_percentiles(df, group, value, percentiles, accuracy, accuracy)

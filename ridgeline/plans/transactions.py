@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.calendar import month_start, months_between
 from ridgeline.operators.dedup import distinct_by_key
 from ridgeline.operators.sequence import pair_trend
-from ridgeline.operators.stats import profile, spread
+from ridgeline.operators.stats import grouped_percentiles, profile, spread
 from ridgeline.sources.tables import read_table
 
 TS = "trans_date_trans_time"
@@ -184,20 +184,15 @@ def fraud_rate_by_state_year(txns: DataFrame) -> DataFrame:
 def amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per category.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges
-    sketches across partitions, so no group is ever sorted whole; its answer
-    is an amount of the group whose rank is within ``m / accuracy`` of exact.
+    On large inputs the sketches are merged in two levels (see
+    ``operators.stats.grouped_percentiles``) so no category funnels every map
+    task's sketch into one task. Each answer is an amount of the category
+    whose rank is within ``3 * m / accuracy`` of the exact rank; ``n`` is exact.
     """
-    q = F.percentile_approx("amt", [0.5, 0.9, 0.99], accuracy)
-    return (
-        _unique(txns, "category", "amt")
-        .where(F.col("amt").isNotNull())
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            "category", "n",
-            F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"),
-        )
+    amounts = _unique(txns, "category", "amt")
+    return grouped_percentiles(amounts, ["category"], "amt", [0.5, 0.9, 0.99], accuracy).select(
+        "category", "n",
+        F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"),
     )
 
 
