@@ -196,17 +196,24 @@ def amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 12, fan_in: int = 64) -> DataFrame:
     """Estimated distinct cards per state, with the exact number of transactions.
 
-    Cards are counted with a mergeable HLL sketch (relative error about 1.6%
-    at ``lg_k`` 12, exact while the sketch is still a list of coupons for
-    small states). Copies carry the same card, so only ``n`` needs the
-    distinct transaction ids.
+    Cards are counted with mergeable HLL sketches (relative error about 1.6%
+    at ``lg_k`` 12, exact while a sketch is still a short list of coupons, as
+    for small states). Sketches are merged in two levels: first per state
+    and slice of map tasks, then per state, so no state funnels every map
+    task's sketch into one task. Copies carry the same card, so only ``n``
+    needs the distinct transaction ids.
     """
-    return _unique(txns, "state", "cc_num").groupBy("state").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("cc_num", lg_k)).alias("cards_approx"),
+    sliced = (
+        _unique(txns, "state", "cc_num")
+        .groupBy("state", F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_slice"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("cc_num", lg_k).alias("_sketch"))
+    )
+    return sliced.groupBy("state").agg(
+        F.sum("_n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("cards_approx"),
     )
 
 
