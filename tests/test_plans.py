@@ -53,3 +53,23 @@ def test_results_do_not_depend_on_partitioning(spark):
         base = spark_rows(query(txns))
         for n in (1, 3, 17):
             assert_same_rows(spark_rows(query(txns.repartition(n))), base)
+
+
+def test_skew_safe_join_matches_plain_join_and_spreads_hot_keys(spark):
+    from pyspark.sql import functions as F
+
+    from ridgeline.operators.joins import skew_safe_join
+
+    facts = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
+        F.col("id").alias("row_id"),
+    )
+    dims = facts.groupBy("k").agg(F.count(F.lit(1)).alias("n")).withColumn("label", F.concat(F.lit("d"), "k"))
+    plain = facts.join(dims, "k", "left")
+    # no broadcast allowed, so the salted shuffle join is taken
+    salted = skew_safe_join(facts, dims, "k", "n", "row_id", hot_share=0.01, salts=8, max_broadcast_rows=0)
+    assert sorted(spark_rows(salted.select("k", "row_id", "n", "label"))) == sorted(
+        spark_rows(plain.select("k", "row_id", "n", "label"))
+    )
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
