@@ -253,6 +253,9 @@ def start_card_trend(
 ) -> StreamingQuery:
     """Keep the rising/falling segments of each (card, bucket) current.
 
+    The per-card rows live beside the stream's progress in the checkpoint
+    folder (``card_rows``); the segments are the output under ``out_dir``.
+
     A late row lands in the bucket of its own time and that bucket's segment
     is recomputed in order, so the pairs around the late row change as they
     should, however late it is. Buckets spread a card holding a large share
@@ -271,7 +274,9 @@ def start_card_trend(
     )
     query = (
         rows.writeStream.outputMode("append")
-        .foreachBatch(_segment_updater(f"{out_dir}/rows", f"{out_dir}/segments", bucket_minutes))
+        .foreachBatch(
+            _segment_updater(f"{checkpoint}/card_rows", f"{out_dir}/segments", bucket_minutes)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
