@@ -121,6 +121,9 @@ def nearest_target(
         pending = best.where(~F.coalesce(final, F.lit(False))).select(
             query_id, query_lat, query_lng
         )
+        # reading the checkpointed leftovers is cheap; stop when none remain
+        if pending.isEmpty():
+            return _union(resolved)
     everything = pending.join(broadcast_if_small(t), how="inner")
     last = (
         everything.withColumn(
@@ -136,7 +139,11 @@ def nearest_target(
         .where(F.col("_rank") == 1)
         .select(*out_cols)
     )
-    out = resolved[0]
-    for r in resolved[1:] + [last]:
-        out = out.unionByName(r)
+    return _union(resolved + [last])
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
