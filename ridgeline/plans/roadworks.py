@@ -16,7 +16,7 @@ from ridgeline.functions.text import two_decimals
 from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.operators.nearest import nearest_target
-from ridgeline.sources.storage import run_folder, write_table
+from ridgeline.sources.storage import latest_version, new_version, run_folder, write_table
 from ridgeline.sources.tables import read_table
 
 KM_PER_MILE = 1.61
@@ -152,23 +152,32 @@ def curate_works(works: DataFrame) -> DataFrame:
     )
 
 
-def roadworks_ingest(works: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+def roadworks_ingest(works: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted reports partitioned by state and start year, and the
     rejected ones to a quarantine table; return the accepted reports.
 
     One pass writes both: the outcome is a partition column of a single
     write, so ``curated`` and ``quarantine`` are its two top-level folders.
+    Each run adds a new committed version under ``out_dir`` and readers take
+    the newest, so a rerun replaces the tables without deleting anything.
     """
     curated = curate_works(works).withColumn(
         "outcome", F.when(F.col("rejected"), "quarantine").otherwise("curated")
     ).drop("rejected")
     write_table(
-        curated, out_dir, partition_by=["outcome", "state", "start_year"], mode=mode
+        curated, new_version(out_dir), partition_by=["outcome", "state", "start_year"]
     )
-    return read_curated_works(works.sparkSession, f"{out_dir}/outcome=curated")
+    return read_curated_works(works.sparkSession, out_dir)
 
 
-def read_curated_works(spark: SparkSession, path: str) -> DataFrame:
+def read_quarantined_works(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Reports of the latest run that end before they start."""
+    return spark.read.parquet(f"{latest_version(spark, out_dir)}/outcome=quarantine")
+
+
+def read_curated_works(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted reports of the latest run."""
+    path = f"{latest_version(spark, out_dir)}/outcome=curated"
     return spark.read.parquet(path).select(
         "work_id", "state", "city", "start_time", "end_time", "distance_mi", "distance_km",
         "days", F.col("start_year").cast("int").alias("start_year"), "description",

@@ -4,8 +4,9 @@ exploration report.
 Curation deduplicates on ``txn_id``, checks every transaction once and writes
 curated and rejected rows in one pass, partitioned by outcome, year and month
 of the transaction; ``outcome=curated`` and ``outcome=rejected`` are the two
-tables. Rerunning with ``mode="overwrite"`` replaces exactly the partitions
-it writes, so a rerun over the same input leaves the same tables.
+tables. Each run writes a new committed version of the output folder and
+readers take the newest, so a rerun over the same input leaves the same
+tables, never added copies, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.plans import transactions as tx
 from ridgeline.sources.schemas import CARD_TXNS
-from ridgeline.sources.storage import cut_lineage, run_folder, write_table, write_tables
+from ridgeline.sources.storage import (
+    cut_lineage,
+    latest_version,
+    new_version,
+    run_folder,
+    write_table,
+    write_tables,
+)
 from ridgeline.sources.tables import read_table
 
 TS = "trans_date_trans_time"
@@ -48,20 +56,27 @@ def classify_transactions(txns: DataFrame) -> DataFrame:
     )
 
 
-def ingest_transactions(txns: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write curated and rejected transactions under ``out_dir`` in one pass."""
+def ingest_transactions(txns: DataFrame, out_dir: str) -> str:
+    """Write curated and rejected transactions as a new version under
+    ``out_dir`` in one pass; returns the version folder."""
     classified = classify_transactions(txns).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "curated").otherwise("rejected")
     )
-    write_table(classified, out_dir, partition_by=["outcome", "year", "month"], mode=mode)
+    version = new_version(out_dir)
+    write_table(classified, version, partition_by=["outcome", "year", "month"])
+    return version
 
 
 def read_curated(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outcome=curated").select(*TXN_COLUMNS)
+    """The curated transactions of the latest run."""
+    path = f"{latest_version(spark, out_dir)}/outcome=curated"
+    return spark.read.parquet(path).select(*TXN_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outcome=rejected").select(*REJECT_COLUMNS)
+    """The rejected transactions, with their reason, of the latest run."""
+    path = f"{latest_version(spark, out_dir)}/outcome=rejected"
+    return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
 # The exploration of card transactions, stage by stage; stage six gives two

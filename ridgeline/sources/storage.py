@@ -64,11 +64,10 @@ def write_table(
     mode: str = "errorifexists",
     fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` as a table; partition folders are rewritten dynamically.
+    """Write ``df`` as a table at ``path`` with Spark's save ``mode``.
 
-    With ``mode="overwrite"`` only the partitions present in ``df`` are
-    replaced, so rerunning a job over the same input replaces its own output
-    and leaves other partitions alone.
+    The default refuses an existing path. With ``mode="overwrite"`` on a
+    partitioned table only the partitions present in ``df`` are replaced.
     """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
@@ -96,3 +95,35 @@ def write_tables(
         for f in futures:
             f.result()
     return paths
+
+
+def new_version(table_dir: str) -> str:
+    """Folder for a new version of the table at ``table_dir``.
+
+    Versions are named by UTC time (to the microsecond) plus a random suffix,
+    so their names sort in the order they were made. Nothing is deleted: a
+    rerun adds a version and readers move to it.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_dir.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str:
+    """The newest committed version folder of ``table_dir``.
+
+    A version counts once Spark has committed it (its ``_SUCCESS`` marker
+    exists), so a failed or running write is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith("version=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}/_SUCCESS")
+        ):
+            return f"{table_dir.rstrip('/')}/{name}"
+    raise FileNotFoundError(f"no committed version under {table_dir}")

@@ -95,11 +95,12 @@ def test_ingest_splits_curated_and_quarantine(spark, scratch_dir):
     curated = rw.roadworks_ingest(works, out)
     con = duck_for(d)
     assert_same_rows(spark_rows(curated), duck_rows(con, rw.ROADWORKS_INGEST_SQL))
-    quarantined = spark.read.parquet(f"{out}/outcome=quarantine").count()
+    quarantined = rw.read_quarantined_works(spark, out).count()
     (expected,) = con.execute(
         "SELECT count(DISTINCT work_id) FROM road_works WHERE end_time < start_time"
     ).fetchone()
     assert quarantined == expected > 0
-    before = spark.read.parquet(f"{out}/outcome=curated").count()
-    rw.roadworks_ingest(works, out, mode="overwrite")
-    assert spark.read.parquet(f"{out}/outcome=curated").count() == before
+    before = rw.read_curated_works(spark, out).count()
+    rerun = rw.roadworks_ingest(works, out)
+    assert rerun.count() == before
+    assert_same_rows(spark_rows(rerun), duck_rows(con, rw.ROADWORKS_INGEST_SQL))

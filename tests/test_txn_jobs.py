@@ -30,15 +30,28 @@ def test_curated_and_rejects_cover_every_transaction_once(spark, scratch_dir, fo
 def test_rerun_replaces_without_copies(spark, scratch_dir):
     txns = read_table(spark, data_dir("sf0.001"), "card_txns")
     out = os.path.join(scratch_dir, "ingest")
-    tj.ingest_transactions(txns, out)
-    first = tj.read_curated(spark, out).count()
-    tj.ingest_transactions(txns, out)
-    assert tj.read_curated(spark, out).count() == first
-    months = spark.read.parquet(f"{out}/outcome=curated").select("year", "month").distinct().count()
-    files = [f for _, _, fs in os.walk(f"{out}/outcome=curated") for f in fs if f.endswith(".parquet")]
+    first_version = tj.ingest_transactions(txns, out)
+    first = spark_rows(tj.read_curated(spark, out))
+    second_version = tj.ingest_transactions(txns, out)
+    assert second_version != first_version and os.path.isdir(first_version)
+    again = spark_rows(tj.read_curated(spark, out))
+    assert sorted(again, key=str) == sorted(first, key=str)
+    curated = f"{second_version}/outcome=curated"
+    months = spark.read.parquet(curated).select("year", "month").distinct().count()
+    files = [f for _, _, fs in os.walk(curated) for f in fs if f.endswith(".parquet")]
     assert len(files) <= 2 * months + 8
 
 
+def test_uncommitted_version_is_never_read(spark, scratch_dir):
+    txns = read_table(spark, data_dir("sf0.001"), "card_txns")
+    out = os.path.join(scratch_dir, "ingest")
+    tj.ingest_transactions(txns, out)
+    expected = tj.read_curated(spark, out).count()
+    # a newer version folder without a commit marker, as a failed run leaves
+    os.makedirs(os.path.join(out, "version=99990101T000000000000-deadbeef", "outcome=curated"))
+    assert tj.read_curated(spark, out).count() == expected
+
+
 def test_report_writes_each_result_set_once(spark, scratch_dir):
     txns = read_table(spark, data_dir("sf0.01"), "card_txns")
     out = os.path.join(scratch_dir, "report")
