@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.calendar import month_start, months_between
 from ridgeline.operators.dedup import distinct_by_key
-from ridgeline.operators.sequence import pair_trend
+from ridgeline.operators.sequence import epoch_micros, pair_trend, trailing_totals
 from ridgeline.operators.stats import grouped_percentiles, profile, spread
 from ridgeline.sources.tables import read_table
 
@@ -371,6 +371,16 @@ def card_trend(txns: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     return pair_trend(txns, "cc_num", TS, "txn_id", "amt", bucket_minutes)
 
 
+def card_velocity(txns: DataFrame) -> DataFrame:
+    """Each transaction with its card's transactions and spend in the hour and
+    in the 24 hours up to it (itself and same-instant transactions included),
+    the velocity measures of card-fraud screening."""
+    rows = _unique(txns, "cc_num", TS, "amt").withColumn("_us", epoch_micros(F.col(TS)))
+    hour = trailing_totals(rows, "cc_num", "_us", "amt", 3_600 * 1_000_000, "n_1h", "amt_1h")
+    day = trailing_totals(hour, "cc_num", "_us", "amt", 86_400 * 1_000_000, "n_24h", "amt_24h")
+    return day.select("txn_id", "cc_num", TS, "n_1h", "amt_1h", "n_24h", "amt_24h")
+
+
 # --------------------------------------------------------------------------
 # Casts
 # --------------------------------------------------------------------------
@@ -495,6 +505,10 @@ def fraud_rate_by_state_year_job(spark: SparkSession, tables_dir: str) -> DataFr
     return fraud_rate_by_state_year(_txns(spark, tables_dir))
 
 
+def card_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_velocity(_txns(spark, tables_dir))
+
+
 def fraud_rate_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_rate_by_hour(_txns(spark, tables_dir))
 
@@ -642,3 +656,14 @@ MERCHANT_DISTANCE_BY_CATEGORY_SQL = _UNIQUE_TXNS + """
        FROM t)
 SELECT category, is_fraud, count(*) AS n, avg(km) AS avg_km, max(km) AS max_km
 FROM d WHERE km IS NOT NULL GROUP BY ALL"""
+
+CARD_VELOCITY_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, cc_num, trans_date_trans_time, amt FROM card_txns)
+SELECT txn_id, cc_num, trans_date_trans_time,
+       count(*) OVER h AS n_1h, sum(amt) OVER h AS amt_1h,
+       count(*) OVER d AS n_24h, sum(amt) OVER d AS amt_24h
+FROM t
+WINDOW h AS (PARTITION BY cc_num ORDER BY trans_date_trans_time
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
+       d AS (PARTITION BY cc_num ORDER BY trans_date_trans_time
+             RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)"""

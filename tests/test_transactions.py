@@ -36,6 +36,7 @@ ORACLE_CASES = [
     (tx.card_trend, tx.CARD_TREND_SQL),
     (tx.cast_columns, tx.CAST_COLUMNS_SQL),
     (tx.fraud_rate_by_hour, tx.FRAUD_RATE_BY_HOUR_SQL),
+    (tx.card_velocity, tx.CARD_VELOCITY_SQL),
     (tx.merchant_distance_by_category, tx.MERCHANT_DISTANCE_BY_CATEGORY_SQL),
 ]
 
@@ -192,3 +193,23 @@ def test_profile_quartiles_are_present_values(spark):
         assert abs(r.stddev - s.std()) < 1e-9
         for q in (r.q25, r.q50, r.q75):
             assert q in set(s.astype(float))
+
+
+def test_velocity_window_edges(spark):
+    base = datetime(2020, 5, 1, 10, 0, 0)
+    rows = [
+        dict(txn_id=1, trans_date_trans_time=base, cc_num="c", amt=1.0),
+        dict(txn_id=2, trans_date_trans_time=base + timedelta(hours=1), cc_num="c", amt=2.0),
+        dict(txn_id=3, trans_date_trans_time=base + timedelta(hours=1, microseconds=1), cc_num="c", amt=4.0),
+        dict(txn_id=4, trans_date_trans_time=base + timedelta(hours=1, microseconds=1), cc_num="c", amt=None),
+        dict(txn_id=5, trans_date_trans_time=base + timedelta(hours=25), cc_num="c", amt=8.0),
+        dict(txn_id=2, trans_date_trans_time=base + timedelta(hours=1), cc_num="c", amt=2.0),
+    ]
+    got = {r.txn_id: (r.n_1h, r.amt_1h, r.n_24h, r.amt_24h) for r in tx.card_velocity(_txns(spark, rows)).collect()}
+    assert got == {
+        1: (1, 1.0, 1, 1.0),
+        2: (2, 3.0, 2, 3.0),  # exactly one hour after txn 1: inside
+        3: (3, 6.0, 4, 7.0),  # one microsecond later: txn 1 falls out of the hour
+        4: (3, 6.0, 4, 7.0),
+        5: (1, 8.0, 4, 14.0),  # the 24-hour window starts exactly at txn 2
+    }
