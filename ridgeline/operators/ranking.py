@@ -14,15 +14,24 @@ def top_n_per_group(
     order: Sequence[Column],
     n: int,
     rank_col: str = "rank",
+    copies: bool = False,
 ) -> DataFrame:
     """The first ``n`` rows of each group by ``order``; ties at the cut are cut.
 
-    ``row_number`` compared with a literal is planned as a
-    ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends
-    at most ``n`` rows per group: a hot group costs no more than a cold one.
+    The rank compared with a literal is planned as a ``WindowGroupLimit`` on
+    both sides of the shuffle, so each map task sends at most ``n`` rows per
+    group: a hot group costs no more than a cold one. With ``copies=True``
+    the input may hold exact copies of a row; ``order`` must then end in a
+    unique key. Copies share their rank under ``dense_rank`` (only distinct
+    rows get distinct ranks), and the few surviving copies are dropped after
+    the limit instead of deduplicating the whole input first.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    rank = F.dense_rank() if copies else F.row_number()
+    top = df.withColumn(rank_col, rank.over(w)).where(F.col(rank_col) <= n)
+    if copies:
+        top = top.dropDuplicates([*group, rank_col])
+    return top.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def extreme_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:

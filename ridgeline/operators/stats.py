@@ -23,11 +23,6 @@ def spread(column: str, prefix: str | None = None) -> list[Column]:
     ]
 
 
-def grouped(df: DataFrame, keys: Sequence[str | Column], *measures: Column) -> DataFrame:
-    """``groupBy(keys).agg(measures)``; nulls in a key form their own group."""
-    return df.groupBy(*keys).agg(*measures)
-
-
 def profile(
     df: DataFrame,
     columns: Sequence[str],

@@ -8,12 +8,13 @@ of only the columns a query reads); measures that copies cannot change
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.group import GroupedData
 from pyspark.sql import functions as F
 
 from ridgeline.functions.calendar import month_start, months_between
 from ridgeline.operators.dedup import distinct_by_key
+from ridgeline.operators.ranking import top_n_per_group
 from ridgeline.operators.sequence import epoch_micros, pair_trend, trailing_totals
 from ridgeline.operators.stats import grouped_percentiles, profile, spread
 from ridgeline.sources.tables import read_table
@@ -339,17 +340,12 @@ def first_last_transaction(txns: DataFrame) -> DataFrame:
 
 
 def _top_amounts(txns: DataFrame, n: int) -> DataFrame:
-    # Copies share (amt, txn_id), so a dense rank over that unique pair ranks
-    # transactions, not rows; Spark limits each group to n ranks before the
-    # shuffle, and only the few surviving copies are then deduplicated.
-    w = Window.partitionBy("category").orderBy(F.col("amt").desc(), F.col("txn_id").asc())
-    return (
-        txns.where(F.col("amt").isNotNull())
-        .select("category", "txn_id", "amt")
-        .withColumn("rank", F.dense_rank().over(w))
-        .where(F.col("rank") <= n)
-        .dropDuplicates(["category", "rank"])
-        .select("category", F.col("rank").cast("int").alias("rank"), "txn_id", "amt")
+    # (amt, txn_id) is unique per transaction, so copies tie and never take a
+    # second rank; no deduplication of the whole table is needed.
+    order = [F.col("amt").desc(), F.col("txn_id").asc()]
+    rows = txns.where(F.col("amt").isNotNull()).select("category", "txn_id", "amt")
+    return top_n_per_group(rows, ["category"], order, n, copies=True).select(
+        "category", "rank", "txn_id", "amt"
     )
 
 
