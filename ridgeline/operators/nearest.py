@@ -12,7 +12,6 @@ The answer is the same as a full search, ties going to the smaller target id.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
