@@ -33,6 +33,7 @@ def test_matches_answer_sql(spark, folder, name, query, sql):
 
 
 def _tables(spark):
+    # made-up cities and shares for the test
     cities = spark.createDataFrame(
         [
             (1, "Springfield", "AA", "Alpha", 100),

@@ -34,6 +34,7 @@ def test_matches_answer_sql(spark, folder, name, query, sql):
 
 
 def _works(spark, rows):
+    """Road-work reports made up for the test; unnamed columns are null."""
     names = ROAD_WORKS.fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], ROAD_WORKS)
 

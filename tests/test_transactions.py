@@ -50,7 +50,7 @@ def test_matches_answer_sql(spark, folder, query, sql):
 
 
 def _txns(spark, rows):
-    """Small transaction tables built by the test; unnamed columns are null."""
+    """Transactions made up for the test; unnamed columns are null."""
     names = CARD_TXNS.fieldNames()
     full = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(full, CARD_TXNS)
