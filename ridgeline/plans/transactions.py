@@ -3,7 +3,8 @@
 Source rows sharing a ``txn_id`` are repeated deliveries of one transaction.
 Measures that count or average deduplicate on ``txn_id`` first (one shuffle
 of only the columns a query reads); measures that copies cannot change
-(minimum, maximum, distinct cards, top-N by a unique key) skip that shuffle.
+(minimum and maximum, top-N by a unique key, rising/falling pairs) skip that
+shuffle.
 """
 
 from __future__ import annotations
