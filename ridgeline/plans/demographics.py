@@ -152,6 +152,36 @@ def share_row_checks(shares: DataFrame) -> DataFrame:
     )
 
 
+def home_city_match(txns: DataFrame, cities: DataFrame) -> DataFrame:
+    """Card holders' home cities checked against the directory.
+
+    One row per home (state code, city name) of the transactions: distinct
+    transactions, distinct cards, the largest ``city_pop`` stated, the number
+    of directory cities with that exact name in that state (0 when none) and
+    their summed population (null when none). Both sides are aggregated to
+    one row per (state, city) before they meet, so the join is small whatever
+    the size of the transactions.
+    """
+    homes = (
+        txns.select("txn_id", "state", "city", "cc_num", "city_pop")
+        .distinct()
+        .groupBy("state", "city")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct("cc_num").alias("cards"),
+            F.max("city_pop").alias("city_pop"),
+        )
+    )
+    listed = cities.groupBy(F.col("state_id").alias("state"), "city").agg(
+        F.count(F.lit(1)).alias("dir_matches"),
+        F.sum(F.col("population").cast("long")).alias("dir_population"),
+    )
+    return homes.join(broadcast_if_small(listed), ["state", "city"], "left").select(
+        "state", "city", "n", "cards", "city_pop",
+        F.coalesce(F.col("dir_matches"), F.lit(0)).alias("dir_matches"), "dir_population",
+    )
+
+
 def demographics_report(
     cities: DataFrame, shares: DataFrame, out_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
@@ -225,6 +255,12 @@ def share_row_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_row_checks(read_table(spark, tables_dir, "state_race_shares"))
 
 
+def home_city_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return home_city_match(
+        read_table(spark, tables_dir, "card_txns"), read_table(spark, tables_dir, "city_directory")
+    )
+
+
 def demographics_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demographics_report(*_inputs(spark, tables_dir), run_folder(spark, "demographics_report"))
 
@@ -296,3 +332,14 @@ SHARE_ROW_CHECKS_SQL = "SELECT state, CAST(" + " + ".join(
 ) + " - 1) <= 0.01) AS ok FROM state_race_shares"
 
 DEMOGRAPHICS_REPORT_SQL = POPULATION_BY_RACE_SQL
+
+HOME_CITY_MATCH_SQL = """
+WITH h AS (SELECT state, city, count(*) AS n, count(DISTINCT cc_num) AS cards,
+                  max(city_pop) AS city_pop
+           FROM (SELECT DISTINCT txn_id, state, city, cc_num, city_pop FROM card_txns)
+           GROUP BY state, city),
+d AS (SELECT state_id AS state, city, count(*) AS dir_matches,
+             CAST(sum(population) AS BIGINT) AS dir_population
+      FROM city_directory GROUP BY state_id, city)
+SELECT h.state, h.city, n, cards, city_pop, coalesce(dir_matches, 0) AS dir_matches, dir_population
+FROM h LEFT JOIN d ON h.state = d.state AND h.city = d.city"""

@@ -99,3 +99,10 @@ def test_report_writes_its_tables(spark, scratch_dir):
     assert {r.state_name for r in rows} == {"Alpha", "Beta"}
     assert spark.read.parquet(f"{out}/unmatched_cities").count() == 2
     assert spark.read.parquet(f"{out}/national_race_totals").count() == 6
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_home_city_match(spark, folder):
+    d = data_dir(folder)
+    got = dm.home_city_match(read_table(spark, d, "card_txns"), read_table(spark, d, "city_directory"))
+    assert_same_rows(spark_rows(got), duck_rows(duck_for(d), dm.HOME_CITY_MATCH_SQL))
