@@ -73,3 +73,11 @@ def test_skew_safe_join_matches_plain_join_and_spreads_hot_keys(spark):
     )
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_velocity_shuffles_once_per_window(spark):
+    txns = read_table(spark, data_dir("sf0.001"), "card_txns")
+    plan = _plan(tx.card_velocity(txns))
+    # one shuffle removes copies, one per trailing window keyed by (card, bucket)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange hashpartitioning(cc_num#") == 2
