@@ -216,7 +216,7 @@ def _segment_updater(rows_dir: str, segments_dir: str, bucket_minutes: int):
     of exactly the (card, bucket) keys the batch touched.
 
     Rows are stored by calendar month, so the recomputation reads only the
-    months the batch touched (a late row reaches back one or two months). A replayed batch stores its rows again; exact
+    months the batch touched. A replayed batch stores its rows again; exact
     copies form equal pairs, which change no count and no first or last
     value, and its segments are rewritten under the same batch id.
     """
@@ -231,7 +231,6 @@ def _segment_updater(rows_dir: str, segments_dir: str, bucket_minutes: int):
             batch.write.mode("append").partitionBy("month").parquet(rows_dir)
             touched = batch.select("cc_num", "bucket").distinct()
             stored = spark.read.parquet(rows_dir).where(F.col("month").isin(months))
-            stored = stored.withColumn("bucket", F.col("bucket").cast("long"))
             rows = stored.join(touched, ["cc_num", "bucket"], "left_semi")
             segments = pair_segments(rows, "cc_num", TS, "txn_id", "amt", bucket_minutes)
             segments.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
