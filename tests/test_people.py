@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridgeline.plans import people as pp
 from ridgeline.sources.schemas import PEOPLE
