@@ -203,10 +203,10 @@ SELECT number,
 FROM d"""
 
 IDENTITY_VALIDITY_SUMMARY_SQL = f"""
-SELECT cc_type, count(*) AS n, count_if({_PESEL_OK}) AS n_pesel_ok,
-       count_if({_LUHN_OK}) AS n_cc_ok,
-       count_if(({_NETWORK}) IS NOT NULL AND ({_NETWORK}) IS DISTINCT FROM cc_type)
-         AS n_network_mismatch
+SELECT cc_type, count(*) AS n, CAST(count_if({_PESEL_OK}) AS BIGINT) AS n_pesel_ok,
+       CAST(count_if({_LUHN_OK}) AS BIGINT) AS n_cc_ok,
+       CAST(count_if(({_NETWORK}) IS NOT NULL AND ({_NETWORK}) IS DISTINCT FROM cc_type)
+         AS BIGINT) AS n_network_mismatch
 FROM identities GROUP BY cc_type"""
 
 IDENTITY_CHECK_JOB_SQL = f"""

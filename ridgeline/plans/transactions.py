@@ -565,18 +565,18 @@ FROM t"""
 
 CARD_MONTHLY_SPEND_SQL = _UNIQUE_TXNS + """
 SELECT cc_num, CAST(date_trunc('month', trans_date_trans_time) AS DATE) AS month,
-       count(*) AS n, sum(amt) AS total_amt, count_if(is_fraud = 1) AS n_fraud
+       count(*) AS n, sum(amt) AS total_amt, CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud
 FROM t GROUP BY ALL"""
 
 FRAUD_RATE_BY_CATEGORY_SQL = _UNIQUE_TXNS + """
-SELECT category, count(*) AS n, count_if(is_fraud = 1) AS n_fraud,
+SELECT category, count(*) AS n, CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud,
        count_if(is_fraud = 1) / count(*) AS fraud_rate,
        coalesce(sum(amt) FILTER (WHERE is_fraud = 1), 0.0) AS fraud_amt
 FROM t GROUP BY category"""
 
 FRAUD_RATE_BY_STATE_YEAR_SQL = _UNIQUE_TXNS + """
 SELECT state, CAST(year(trans_date_trans_time) AS INTEGER) AS year, count(*) AS n,
-       count_if(is_fraud = 1) AS n_fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate
+       CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate
 FROM t GROUP BY ALL"""
 
 UNDER_AGE_TRANSACTIONS_SQL = _UNIQUE_TXNS + """
@@ -626,7 +626,8 @@ WITH t AS (SELECT DISTINCT txn_id, cc_num, trans_date_trans_time, amt
 p AS (SELECT cc_num, amt,
              lag(amt) OVER (PARTITION BY cc_num ORDER BY trans_date_trans_time, txn_id) AS prev
       FROM t)
-SELECT cc_num, count_if(amt > prev) AS rising, count_if(amt < prev) AS falling,
+SELECT cc_num, CAST(count_if(amt > prev) AS BIGINT) AS rising,
+       CAST(count_if(amt < prev) AS BIGINT) AS falling,
        CASE WHEN count_if(amt > prev) > count_if(amt < prev) THEN 'rising'
             WHEN count_if(amt > prev) < count_if(amt < prev) THEN 'falling'
             ELSE 'equal' END AS trend
@@ -639,7 +640,7 @@ FROM t"""
 
 FRAUD_RATE_BY_HOUR_SQL = _UNIQUE_TXNS + """
 SELECT CAST(hour(trans_date_trans_time) AS INTEGER) AS hour, count(*) AS n,
-       count_if(is_fraud = 1) AS n_fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate,
+       CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud, count_if(is_fraud = 1) / count(*) AS fraud_rate,
        avg(amt) AS avg_amt
 FROM t GROUP BY 1"""
 

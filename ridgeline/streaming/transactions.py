@@ -349,5 +349,5 @@ FROM (SELECT DISTINCT * FROM card_txns) GROUP BY ALL"""
 
 STREAM_CATEGORY_HOURLY_SQL = """
 SELECT category, date_trunc('hour', trans_date_trans_time) AS window_start, count(*) AS n,
-       count_if(is_fraud = 1) AS n_fraud, sum(amt) AS total_amt
+       CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud, sum(amt) AS total_amt
 FROM (SELECT DISTINCT * FROM card_txns) GROUP BY ALL"""
