@@ -60,16 +60,17 @@ def _city_keys(cities: DataFrame) -> DataFrame:
     )
 
 
-def works_with_city(works: DataFrame, cities: DataFrame, year: int = 2020) -> DataFrame:
-    """Works of ``year`` matched to cities by state code and exact city name."""
+def _matched(works: DataFrame, cities: DataFrame, year: int, *extra: str) -> DataFrame:
     w = works_in_year(
-        works, year, "start_lat", "start_lng", "end_lat", "end_lng", "city", "state"
+        works, year, "start_lat", "start_lng", "end_lat", "end_lng", "city", "state", *extra
     )
     c = _city_keys(cities)
-    joined = w.join(
-        c, (w["state"] == c["state_id"]) & (w["city"] == c["dir_city"]), "inner"
-    )
-    return joined.select(
+    return w.join(c, (w["state"] == c["state_id"]) & (w["city"] == c["dir_city"]), "inner")
+
+
+def works_with_city(works: DataFrame, cities: DataFrame, year: int = 2020) -> DataFrame:
+    """Works of ``year`` matched to cities by state code and exact city name."""
+    return _matched(works, cities, year).select(
         "work_id", "start_time", "end_time", "start_lat", "start_lng", "end_lat", "end_lng",
         "city", "state", "city_id", "lat", "lng",
     )
@@ -185,10 +186,12 @@ def read_curated_works(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def roadworks_enriched(works: DataFrame, cities: DataFrame, year: int = 2020) -> DataFrame:
-    """Works of ``year`` matched to their city, with km and days added."""
-    m = works_with_city(works, cities, year)
-    d = _unique(works, "distance_mi")
-    return m.join(d, "work_id").select(
+    """Works of ``year`` matched to their city, with km and days added.
+
+    One pass: the year filter, deduplication and city match carry the
+    distance along, so the works table is not read twice.
+    """
+    return _matched(works, cities, year, "distance_mi").select(
         "work_id", "city_id", "state", "city", "start_time", "end_time",
         (F.col("distance_mi") * F.lit(KM_PER_MILE)).alias("distance_km"),
         calendar_days("end_time", "start_time").alias("days"),
