@@ -220,6 +220,22 @@ def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 12, fan_in: int
     )
 
 
+def category_month_trend(txns: DataFrame) -> DataFrame:
+    """Transactions, spend, frauds and fraud rate per category and calendar
+    month (first day of the month), for seasonal comparison."""
+    fraud = F.col("is_fraud") == 1
+    return (
+        _unique(txns, "category", TS, "amt", "is_fraud")
+        .groupBy("category", month_start(TS).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("amt").alias("total_amt"),
+            F.count_if(fraud).alias("n_fraud"),
+        )
+        .withColumn("fraud_rate", F.col("n_fraud") / F.col("n"))
+    )
+
+
 def fraud_rate_by_hour(txns: DataFrame) -> DataFrame:
     """Transactions, frauds, fraud rate and mean amount per hour of the day."""
     return (
@@ -505,6 +521,10 @@ def card_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_velocity(_txns(spark, tables_dir))
 
 
+def category_month_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_month_trend(_txns(spark, tables_dir))
+
+
 def fraud_rate_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_rate_by_hour(_txns(spark, tables_dir))
 
@@ -664,3 +684,9 @@ WINDOW h AS (PARTITION BY cc_num ORDER BY trans_date_trans_time
              RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
        d AS (PARTITION BY cc_num ORDER BY trans_date_trans_time
              RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)"""
+
+CATEGORY_MONTH_TREND_SQL = _UNIQUE_TXNS + """
+SELECT category, CAST(date_trunc('month', trans_date_trans_time) AS DATE) AS month,
+       count(*) AS n, sum(amt) AS total_amt, CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud,
+       count_if(is_fraud = 1) / count(*) AS fraud_rate
+FROM t GROUP BY ALL"""

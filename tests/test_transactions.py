@@ -37,6 +37,7 @@ ORACLE_CASES = [
     (tx.cast_columns, tx.CAST_COLUMNS_SQL),
     (tx.fraud_rate_by_hour, tx.FRAUD_RATE_BY_HOUR_SQL),
     (tx.card_velocity, tx.CARD_VELOCITY_SQL),
+    (tx.category_month_trend, tx.CATEGORY_MONTH_TREND_SQL),
     (tx.merchant_distance_by_category, tx.MERCHANT_DISTANCE_BY_CATEGORY_SQL),
 ]
 
