@@ -236,6 +236,29 @@ def category_month_trend(txns: DataFrame) -> DataFrame:
     )
 
 
+def fraud_by_age_band(txns: DataFrame, width: int = 10) -> DataFrame:
+    """Transactions, frauds, fraud rate and mean amount per band of holder age.
+
+    Age is the difference of calendar years (as for under-age transactions);
+    ``band_start`` is the age rounded down to a multiple of ``width``, null
+    for holders without a birth date.
+    """
+    age = F.year(TS) - F.year("dob")
+    return (
+        _unique(txns, TS, "dob", "amt", "is_fraud")
+        .groupBy((F.floor(age / width) * width).cast("int").alias("band_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+            F.avg("amt").alias("avg_amt"),
+        )
+        .select(
+            "band_start", "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("fraud_rate"),
+            "avg_amt",
+        )
+    )
+
+
 def fraud_rate_by_hour(txns: DataFrame) -> DataFrame:
     """Transactions, frauds, fraud rate and mean amount per hour of the day."""
     return (
@@ -525,6 +548,10 @@ def category_month_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_month_trend(_txns(spark, tables_dir))
 
 
+def fraud_by_age_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud_by_age_band(_txns(spark, tables_dir))
+
+
 def fraud_rate_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_rate_by_hour(_txns(spark, tables_dir))
 
@@ -690,3 +717,9 @@ SELECT category, CAST(date_trunc('month', trans_date_trans_time) AS DATE) AS mon
        count(*) AS n, sum(amt) AS total_amt, CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud,
        count_if(is_fraud = 1) / count(*) AS fraud_rate
 FROM t GROUP BY ALL"""
+
+FRAUD_BY_AGE_BAND_SQL = _UNIQUE_TXNS + """
+SELECT CAST(floor((year(trans_date_trans_time) - year(dob)) / 10) * 10 AS INTEGER) AS band_start,
+       count(*) AS n, CAST(count_if(is_fraud = 1) AS BIGINT) AS n_fraud,
+       count_if(is_fraud = 1) / count(*) AS fraud_rate, avg(amt) AS avg_amt
+FROM t GROUP BY 1"""

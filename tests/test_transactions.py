@@ -38,6 +38,7 @@ ORACLE_CASES = [
     (tx.fraud_rate_by_hour, tx.FRAUD_RATE_BY_HOUR_SQL),
     (tx.card_velocity, tx.CARD_VELOCITY_SQL),
     (tx.category_month_trend, tx.CATEGORY_MONTH_TREND_SQL),
+    (tx.fraud_by_age_band, tx.FRAUD_BY_AGE_BAND_SQL),
     (tx.merchant_distance_by_category, tx.MERCHANT_DISTANCE_BY_CATEGORY_SQL),
 ]
 
