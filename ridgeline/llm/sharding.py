@@ -29,16 +29,16 @@ def contiguous_shards(rows: DataFrame, size: str, shards: int) -> DataFrame:
     placed = running_totals(
         rows, {"_bytes": F.col(size), "_rank": F.lit(1)}, ["_file", "_run"], ["_row"]
     )
-    total = rows.agg(F.sum(size).alias("_total"))
+    total = rows.agg(F.sum(size)).first()[0]
     middle = F.col("_bytes") + F.col(size) / 2
-    cut = placed.join(F.broadcast(total)).withColumn(
-        "shard", F.least(F.floor(middle * shards / F.col("_total")), F.lit(shards - 1)).cast("int")
+    cut = placed.withColumn(
+        "shard", F.least(F.floor(middle * shards / F.lit(total)), F.lit(shards - 1)).cast("int")
     )
     starts = cut.groupBy("shard").agg(F.min("_rank").alias("_start"))
     return (
         cut.join(F.broadcast(starts), "shard")
         .withColumn("slot", F.col("_rank") - F.col("_start"))
-        .drop("_file", "_row", "_run", "_bytes", "_rank", "_total", "_start")
+        .drop("_file", "_row", "_run", "_bytes", "_rank", "_start")
     )
 
 
