@@ -34,10 +34,9 @@ from ridgeline.sources.storage import cut_lineage
 BANDS, ROWS = 32, 6
 #: Places that the permutations order.
 PLACES = 1 << 20
-#: Comparing a bucket's members with a centre is repeated while the pairs left
-#: outnumber the members by more than this, but not more often than MOST_TURNS.
-PAIRS_PER_MEMBER = 4
-MOST_TURNS = 6
+#: Turns of comparing members with centres before all pairs left are compared.
+#: Each turn takes twice as many centres, so few members of a group stay apart.
+MOST_TURNS = 4
 
 
 @cache
@@ -135,20 +134,19 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
         .dropDuplicates(["vertex"])
     )
     seen = edges = None
-    n_members, turn = members.count(), 0
+    n_vertices, turn = wanted.count(), 0
     placed = members.withColumn("component", F.col("vertex"))
     while True:
-        centred = _centres(placed, turn)
-        outside = centred.filter("component != centre.component")
-        pairs = outside.select("vertex", "n_shingles", F.col("centre.vertex").alias("other"), F.col("centre.n_shingles").alias("n_other"))
-        last = turn == MOST_TURNS or turn > 0 and _pairs_left(centred) <= PAIRS_PER_MEMBER * n_members
-        if last:
-            everyone = placed.select("bucket", F.col("vertex").alias("other"), F.col("n_shingles").alias("n_other"), F.col("component").alias("c"))
-            pairs = outside.join(everyone, "bucket").filter("component != c").select("vertex", "n_shingles", "other", "n_other")
+        open_members, outside = _outside(placed, turn)
+        last = turn == MOST_TURNS or turn > 0 and _pairs_left(outside) <= n_vertices
+        others = open_members if last else open_members.filter("centre")
+        others = others.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("vertex", "n_shingles", "component")])
         # sets of too different sizes cannot be similar enough
+        smaller, larger = (f("n_shingles", "n_shingles_b") for f in (F.least, F.greatest))
         pairs = (
-            pairs.filter(100 * F.least("n_shingles", "n_other") >= percent * F.greatest("n_shingles", "n_other"))
-            .select(F.greatest("vertex", "other").alias("a"), F.least("vertex", "other").alias("b"))
+            outside.join(others, "bucket")
+            .filter((F.col("component") != F.col("component_b")) & (100 * smaller >= percent * larger))
+            .select(F.greatest("vertex", "vertex_b").alias("a"), F.least("vertex", "vertex_b").alias("b"))
             .distinct()
         )
         pairs = cut_lineage(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
@@ -164,25 +162,35 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
         turn += 1
 
 
-def _centres(placed: DataFrame, turn: int) -> DataFrame:
-    """Members of the buckets that hold several components, with the bucket's centre.
+def _outside(placed: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets that hold several components, and those to compare.
 
-    The centre is the member with the least hash, another one each turn and
-    mostly the same in all buckets of a group.
+    ``centre`` marks the members with the least hashes, others each turn and
+    mostly the same in all buckets of a group. A member is to be compared if
+    its component is not that of the bucket's first centre.
     """
-    ranked = F.struct(F.xxhash64("vertex", F.lit(turn)).alias("rank"), "vertex", "n_shingles", "component")
-    centres = placed.groupBy("bucket").agg(
-        F.min(ranked).alias("centre"),
+    ranks = [F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)), "vertex", "component") for i in range(2**turn)]
+    buckets = placed.groupBy("bucket").agg(
+        F.array(*[F.min(rank) for rank in ranks]).alias("centres"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
         F.count("*").alias("members"),
     )
-    return placed.join(centres.filter("low != high").drop("low", "high"), "bucket")
+    centres = buckets.filter("low != high").select(
+        "bucket", "members", F.col("centres.vertex").alias("centres"), F.col("centres")[0]["component"].alias("main")
+    )
+    found = cut_lineage(
+        placed.join(centres, "bucket")
+        .withColumn("centre", F.array_contains("centres", F.col("vertex")))
+        .drop("centres")
+    )
+    return found, found.filter("component != main")
 
 
-def _pairs_left(centred: DataFrame) -> int:
-    outside = centred.filter("component != centre.component")
-    return outside.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+def _pairs_left(outside: DataFrame) -> int:
+    """About how many pairs remain, as each member meets one group in all its buckets."""
+    most = outside.groupBy("vertex").agg(F.max("members").alias("members"))
+    return most.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
