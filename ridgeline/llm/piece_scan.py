@@ -59,7 +59,7 @@ class Pieces:
         self.ids = {self.model.id_to_piece(i): i for i in normal}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
 
     def merged(self, text: str) -> list[str]:
         """Merge a short text: the best pair first, of equals the leftmost."""

@@ -27,6 +27,9 @@ CHUNK = 32_768
 #: Characters that a chunk shows beyond its two ends, above any piece's length.
 MARGIN = 64
 
+#: Rows whose token ids are held as Python numbers at a time.
+ROWS = 128
+
 STATE = "struct<offset:int,piece:string>"
 IDS = T.ArrayType(T.IntegerType())
 
@@ -42,6 +45,12 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ids take little memory as Python numbers."""
+    for batch in batches:
+        yield from (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS))
+
+
 def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     """``documents`` with ``token_ids``, the model's own encoding of the text.
 
@@ -55,7 +64,7 @@ def encode(documents: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _pieces(model).model
-        for batch in batches:
+        for batch in _small(batches):
             ids = [None if t is None else library.encode(t) for t in batch.column("text").to_pylist()]
             yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
@@ -127,8 +136,9 @@ def decode(tokens: DataFrame, model: bytes, column: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _pieces(model).model
-        for batch in batches:
-            texts = [None if ids is None else library.decode(ids) if ids else "" for ids in batch.column("token_ids").to_pylist()]
+        for batch in _small(batches):
+            lists = (ids.values if ids.values is None else ids.values.to_numpy().tolist() for ids in batch.column("token_ids"))
+            texts = [None if ids is None else library.decode(ids) if ids else "" for ids in lists]
             yield batch.append_column(column, pa.array(texts, pa.string()))
 
     return tokens.mapInArrow(run, schema)
