@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ridgeline.sources.storage import cut_lineage
 
 
+#: Edges that one task handles. Small graphs take few tasks, as each pass
+#: shuffles several times and every task of a shuffle writes files of its own.
+EDGES_PER_TASK = 100_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b).
 
@@ -20,10 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     path. Both steps are joins with per-node minimums, so a node with very
     many neighbours is spread over tasks.
     """
-    links = _distinct(edges.select("a", "b"))
+    links = cut_lineage(_distinct(edges.select("a", "b")))
     state, before = _state(links), None
     while state != before:
-        links = cut_lineage(_smaller_star(_larger_star(links)))
+        tasks = 1 + state[0] // EDGES_PER_TASK
+        larger = _larger_star(links.coalesce(tasks), tasks)
+        links = cut_lineage(_smaller_star(larger, tasks))
         state, before = _state(links), state
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
@@ -42,14 +49,14 @@ def _distinct(links: DataFrame) -> DataFrame:
     )
 
 
-def _larger_star(links: DataFrame) -> DataFrame:
+def _larger_star(links: DataFrame, tasks: int) -> DataFrame:
     both = links.union(links.select("b", "a"))
     least = both.groupBy(F.col("a").alias("hub")).agg(F.min(F.least("a", "b")).alias("least"))
-    larger = links.join(least, links.b == least.hub).select(links.a.alias("a"), "least")
-    return _distinct(larger.toDF("a", "b"))
+    larger = links.join(least, links.b == least.hub).select(links.a.alias("a"), F.col("least").alias("b"))
+    return _distinct(larger.coalesce(tasks)).coalesce(tasks)
 
 
-def _smaller_star(links: DataFrame) -> DataFrame:
+def _smaller_star(links: DataFrame, tasks: int) -> DataFrame:
     least = links.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("least"))
     smaller = links.join(least, links.a == least.hub).select(links.b.alias("a"), "least")
-    return _distinct(smaller.union(least.select("hub", "least")).toDF("a", "b"))
+    return _distinct(smaller.union(least.select("hub", "least")).toDF("a", "b").coalesce(tasks)).coalesce(tasks)
