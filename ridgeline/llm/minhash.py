@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ridgeline.llm.shingles import shingles
 from ridgeline.llm.tables import file_order, scan
-from ridgeline.operators.components import connected_components
+from ridgeline.operators.components import EDGES_PER_TASK, connected_components
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.sources.storage import cut_lineage
 
@@ -135,9 +135,11 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
     )
     seen = edges = None
     n_vertices, turn = wanted.count(), 0
+    tasks = 1 + members.count() // EDGES_PER_TASK
+    members, known = members.coalesce(tasks), known.coalesce(tasks)
     placed = members.withColumn("component", F.col("vertex"))
     while True:
-        open_members, outside = _outside(placed, turn)
+        open_members, outside = (table.coalesce(tasks) for table in _outside(placed, turn))
         last = turn == MOST_TURNS or turn > 0 and _pairs_left(outside) <= n_vertices
         others = open_members if last else open_members.filter("centre")
         others = others.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("vertex", "n_shingles", "component")])
@@ -147,18 +149,19 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
             outside.join(others, "bucket")
             .filter((F.col("component") != F.col("component_b")) & (100 * smaller >= percent * larger))
             .select(F.greatest("vertex", "vertex_b").alias("a"), F.least("vertex", "vertex_b").alias("b"))
+            .coalesce(tasks)
             .distinct()
         )
         pairs = cut_lineage(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
         seen = pairs if seen is None else seen.union(pairs)
-        with_texts = pairs.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
+        with_texts = pairs.coalesce(tasks).join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
         found = cut_lineage(with_texts.mapInArrow(_similar(width, percent), "a binary, b binary"))
         edges = found if edges is None else edges.union(found)
         if last:
             return edges
         components = connected_components(edges).withColumnRenamed("node", "vertex")
         placed = members.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-        placed = cut_lineage(placed)
+        placed = cut_lineage(placed).coalesce(tasks)
         turn += 1
 
 
