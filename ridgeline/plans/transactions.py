@@ -199,11 +199,11 @@ def amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 12, fan_in: int = 64) -> DataFrame:
+def approx_distinct_cards_by_state(txns: DataFrame, lg_k: int = 16, fan_in: int = 64) -> DataFrame:
     """Estimated distinct cards per state, with the exact number of transactions.
 
-    Cards are counted with mergeable HLL sketches (relative error about 1.6%
-    at ``lg_k`` 12, exact while a sketch is still a short list of coupons, as
+    Cards are counted with mergeable HLL sketches (relative error about 0.4%
+    at ``lg_k`` 16, exact while a sketch is still a short list of coupons, as
     for small states). Sketches are merged in two levels: first per state
     and slice of map tasks, then per state, so no state funnels every map
     task's sketch into one task. Copies carry the same card, so only ``n``

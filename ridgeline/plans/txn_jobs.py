@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.plans import transactions as tx
@@ -67,16 +68,20 @@ def ingest_transactions(txns: DataFrame, out_dir: str) -> str:
     return version
 
 
+def _read_outcome(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; none if the latest run had no such rows."""
+    schema = StructType([*CARD_TXNS.fields, StructField("reason", StringType()), StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(latest_version(spark, out_dir)).where(F.col("outcome") == outcome)
+
+
 def read_curated(spark: SparkSession, out_dir: str) -> DataFrame:
     """The curated transactions of the latest run."""
-    path = f"{latest_version(spark, out_dir)}/outcome=curated"
-    return spark.read.parquet(path).select(*TXN_COLUMNS)
+    return _read_outcome(spark, out_dir, "curated").select(*TXN_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected transactions, with their reason, of the latest run."""
-    path = f"{latest_version(spark, out_dir)}/outcome=rejected"
-    return spark.read.parquet(path).select(*REJECT_COLUMNS)
+    return _read_outcome(spark, out_dir, "rejected").select(*REJECT_COLUMNS)
 
 
 # The exploration of card transactions, stage by stage; stage six gives two

@@ -6,12 +6,10 @@ stopped query resumes where it left off without losing or recounting rows.
 * No row is ever dropped for being late, however late it is: event time is
   never used as a watermark. Late rows count in their own year, hour or
   place in a card's sequence.
-* Repeated deliveries are removed with ``dropDuplicatesWithinWatermark`` on
-  ``txn_id`` under a watermark on arrival time, the micro-batch timestamp,
-  which is fixed per batch and replayed unchanged. A key stays in the state
-  for ``copy_window`` of arrival time after it was last seen; copies in the
-  same or nearby micro-batches always meet, also across a restart, because
-  the watermark only moves with arriving batches.
+* Repeated deliveries are removed with ``dropDuplicates`` on ``txn_id``
+  without a watermark: ids stay in the state, so a copy is recognised however
+  long after the first delivery, or after how many restarts, it arrives. Use
+  the RocksDB state store, which keeps the state off the heap.
 * Curated ingest is an append-only file sink, exactly once through the
   sink's commit log. Curated and rejected rows go to one sink, partitioned by
   outcome, year and month, so one pass and one deduplication state serve
@@ -41,8 +39,6 @@ from ridgeline.plans.txn_jobs import TXN_COLUMNS, rejection_reason
 from ridgeline.sources.schemas import CARD_TXNS
 
 TS = "trans_date_trans_time"
-# How long, in arrival time, a transaction id is remembered for deduplication.
-DEFAULT_COPY_WINDOW = "6 hours"
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -57,7 +53,8 @@ def read_transaction_stream(
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(CARD_TXNS)
+    # by default, files a week older than the newest one are ignored
+    reader = spark.readStream.schema(CARD_TXNS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.getFileStatus(hpath).isFile():
@@ -66,14 +63,12 @@ def read_transaction_stream(
     return reader.parquet(table_path)
 
 
-def _unique(stream: DataFrame, copy_window: str) -> DataFrame:
-    """Drop repeated deliveries seen within ``copy_window`` of arrival time."""
-    arrived = stream.withColumn("_arrival", F.current_timestamp())
-    return (
-        arrived.withWatermark("_arrival", copy_window)
-        .dropDuplicatesWithinWatermark(["txn_id"])
-        .drop("_arrival")
-    )
+def _unique(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, however far apart they arrive.
+
+    The ids seen so far are kept in the stream's state for good.
+    """
+    return stream.dropDuplicates(["txn_id"])
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -92,12 +87,11 @@ def start_ingest(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Deduplicate, check and append transactions to the curated and
     quarantine tables under ``out_dir``."""
-    classified = _unique(stream, copy_window).select(
+    classified = _unique(stream).select(
         *TXN_COLUMNS,
         rejection_reason().alias("reason"),
         F.year(TS).alias("year"),
@@ -156,11 +150,10 @@ def start_state_year_stats(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Distinct transactions and amount statistics per state and year."""
-    agg = _unique(stream, copy_window).groupBy("state", F.year(TS).alias("year")).agg(
+    agg = _unique(stream).groupBy("state", F.year(TS).alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("amt").alias("avg_amt"),
         F.min("amt").alias("min_amt"),
@@ -180,7 +173,6 @@ def start_category_hourly(
     out_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] = AVAILABLE_NOW,
-    copy_window: str = DEFAULT_COPY_WINDOW,
     wait: bool = True,
 ) -> StreamingQuery:
     """Transactions, frauds and spend per category and clock hour.
@@ -189,7 +181,7 @@ def start_category_hourly(
     covered, not by the number of transactions.
     """
     agg = (
-        _unique(stream, copy_window)
+        _unique(stream)
         .groupBy("category", hour_start(TS).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("n"),

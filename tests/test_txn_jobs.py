@@ -66,3 +66,12 @@ def test_report_writes_each_result_set_once(spark, scratch_dir):
     assert row[0] == txns.select("txn_id").distinct().count()
     assert spark.read.parquet(listing["amount_summary"].path).count() == 1
     assert tx.amount_summary(txns).count() == 1
+
+
+def test_a_side_without_rows_reads_as_an_empty_table(spark, scratch_dir):
+    txns = read_table(spark, data_dir("sf0.001"), "card_txns")
+    valid = tj.rejection_reason().isNull()
+    for name, rows, empty in (("valid", txns.where(valid), tj.read_rejects), ("invalid", txns.where(~valid), tj.read_curated)):
+        out = os.path.join(scratch_dir, name)
+        tj.ingest_transactions(rows, out)
+        assert spark_rows(empty(spark, out)) == []
