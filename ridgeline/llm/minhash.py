@@ -167,18 +167,19 @@ def _outside(placed: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
 
     ``centre`` marks the members with the least hashes, others each turn and
     mostly the same in all buckets of a group. A member is to be compared if
-    its component is not that of the bucket's first centre.
+    it is outside the component that most members of its bucket belong to.
     """
-    ranks = [F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)), "vertex", "component") for i in range(2**turn)]
-    buckets = placed.groupBy("bucket").agg(
-        F.array(*[F.min(rank) for rank in ranks]).alias("centres"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.count("*").alias("members"),
+    ranks = [F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)), "vertex") for i in range(2**turn)]
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("members"), *[F.min(rank).alias(f"first_{i}") for i, rank in enumerate(ranks)]
     )
-    centres = buckets.filter("low != high").select(
-        "bucket", "members", F.col("centres.vertex").alias("centres"), F.col("centres")[0]["component"].alias("main")
+    buckets = parts.groupBy("bucket").agg(
+        F.array(*[F.min(f"first_{i}") for i in range(len(ranks))])["vertex"].alias("centres"),
+        F.max(F.struct("members", "component"))["component"].alias("main"),
+        F.count("*").alias("parts"),
+        F.sum("members").alias("members"),
     )
+    centres = buckets.filter("parts > 1").drop("parts")
     found = cut_lineage(
         placed.join(centres, "bucket")
         .withColumn("centre", F.array_contains("centres", F.col("vertex")))
