@@ -7,8 +7,8 @@ link is made only where the full shingle sets are similar enough.
 
 Texts with equal shingle sets stand for one vertex. Within a bucket, vertices
 are first compared with one centre, as most of a group of copies links to it.
-What is left apart is compared with everything else in the bucket, so no
-candidate pair from different components stays unseen.
+What is left apart is compared with everything else in the bucket, block by
+block, so no candidate pair from different components stays unseen.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,12 @@ from ridgeline.sources.storage import cut_lineage
 BANDS, ROWS = 32, 6
 #: Places that the permutations order.
 PLACES = 1 << 20
-#: Turns of comparing members with centres before all pairs left are compared.
+#: Turns of comparing members with centres before all that is left is compared.
 #: Each turn takes twice as many centres, so few members of a group stay apart.
-MOST_TURNS = 4
+TURNS = 2
+#: Members of a bucket that one comparison takes from each side, and about how
+#: many rows with texts a task holds at a time.
+PART, ROWS_PER_CELL = 512, 2048
 
 
 @cache
@@ -133,65 +137,101 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
         .select("vertex", "text")
         .dropDuplicates(["vertex"])
     )
-    seen = edges = None
-    n_vertices, turn = wanted.count(), 0
+    edges = None
     placed = members.withColumn("component", F.col("vertex"))
-    while True:
-        open_members, outside = _outside(placed, turn)
-        last = turn == MOST_TURNS or turn > 0 and _pairs_left(outside) <= n_vertices
-        others = open_members if last else open_members.filter("centre")
-        others = others.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("vertex", "n_shingles", "component")])
+    for turn in range(TURNS):
+        found = _parted(placed, turn)
+        centres = found.filter(F.array_contains("centres", F.col("vertex")))
+        centres = centres.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("vertex", "n_shingles", "component")])
         # sets of too different sizes cannot be similar enough
         smaller, larger = (f("n_shingles", "n_shingles_b") for f in (F.least, F.greatest))
         pairs = (
-            outside.join(others, "bucket")
+            found.filter("component != main")
+            .join(centres, "bucket")
             .filter((F.col("component") != F.col("component_b")) & (100 * smaller >= percent * larger))
             .select(F.greatest("vertex", "vertex_b").alias("a"), F.least("vertex", "vertex_b").alias("b"))
             .distinct()
         )
-        pairs = cut_lineage(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
-        seen = pairs if seen is None else seen.union(pairs)
         with_texts = pairs.join(known.toDF("a", "text_a"), "a").join(known.toDF("b", "text_b"), "b")
-        found = cut_lineage(with_texts.mapInArrow(_similar(width, percent), "a binary, b binary"))
-        edges = found if edges is None else edges.union(found)
-        if last:
-            return edges
+        linked = cut_lineage(with_texts.mapInArrow(_similar(width, percent), "a binary, b binary"))
+        edges = linked if edges is None else edges.union(linked)
         components = connected_components(edges).withColumnRenamed("node", "vertex")
         placed = members.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
         placed = cut_lineage(placed)
-        turn += 1
+    # the first turn has compared the two members of a pair
+    return edges.union(_links_left(_parted(placed, TURNS).filter("members > 2"), known, width, percent))
 
 
-def _outside(placed: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Members of the buckets that hold several components, and those to compare.
+def _links_left(found: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges between members outside their bucket's main component and all others.
 
-    ``centre`` marks the members with the least hashes, others each turn and
-    mostly the same in all buckets of a group. A member is to be compared if
-    it is outside the component that most members of its bucket belong to.
+    Both sides are cut into parts, and every two parts meet in one cell.
+    """
+    part = lambda n: F.pmod(F.xxhash64("vertex"), F.ceil(F.col(n) / PART))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n) / PART) - 1))
+    columns = ["bucket", "vertex", "component"]
+    outside = found.filter("component != main").select(
+        *columns, F.lit(True).alias("outside"), part("apart").alias("row"), every("members").alias("column")
+    )
+    others = found.select(
+        *columns, F.lit(False).alias("outside"), every("apart").alias("row"), part("members").alias("column")
+    )
+    rows = cut_lineage(outside.union(others))
+    cells = max(16, rows.count() // ROWS_PER_CELL)
+    return cut_lineage(
+        rows.join(known, "vertex")
+        .withColumn("cell", F.pmod(F.xxhash64("bucket", "row", "column"), F.lit(cells)))
+        .groupBy("cell")
+        .applyInPandas(_compared(width, percent), "a binary, b binary")
+    )
+
+
+def _compared(width: int, percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """One edge for any two components that similar texts of a cell connect."""
+        found = {}
+        for _, met in rows.groupby(["bucket", "row", "column"], sort=False):
+            outside, others = met[met["outside"]], met[~met["outside"]]
+            if outside.empty or others.empty:
+                continue
+            sets = [shingles(text, width) for text in outside["text"]]
+            sizes, values = np.array([len(s) for s in sets]), np.concatenate(sets)
+            order = np.argsort(values)
+            values, owners = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            names, components = outside["vertex"].tolist(), outside["component"].tolist()
+            for vertex, component, text in zip(others["vertex"], others["component"], others["text"]):
+                own = shingles(text, width)
+                low, high = (np.searchsorted(values, own, side) for side in ("left", "right"))
+                n = high - low
+                places = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+                both = np.bincount(owners[places], minlength=len(sets))
+                for i in np.flatnonzero(100 * both >= percent * (sizes + len(own) - both)):
+                    if components[i] != component:
+                        found.setdefault((components[i], component), (names[i], vertex))
+        return pd.DataFrame(list(found.values()), columns=["a", "b"])
+
+    return run
+
+
+def _parted(placed: DataFrame, turn: int) -> DataFrame:
+    """Members of the buckets that hold several components.
+
+    ``main`` is the component that most members of the bucket belong to, and
+    ``apart`` of all its ``members`` are outside of it. ``centres`` are the
+    members with the least hashes, others each turn and mostly the same in all
+    buckets of a group.
     """
     ranks = [F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)), "vertex") for i in range(2**turn)]
     parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), *[F.min(rank).alias(f"first_{i}") for i, rank in enumerate(ranks)]
+        F.count("*").alias("n"), *[F.min(rank).alias(f"first_{i}") for i, rank in enumerate(ranks)]
     )
     buckets = parts.groupBy("bucket").agg(
         F.array(*[F.min(f"first_{i}") for i in range(len(ranks))])["vertex"].alias("centres"),
-        F.max(F.struct("members", "component"))["component"].alias("main"),
-        F.count("*").alias("parts"),
-        F.sum("members").alias("members"),
+        F.max(F.struct("n", "component"))["component"].alias("main"),
+        F.sum("n").alias("members"),
+        (F.sum("n") - F.max("n")).alias("apart"),
     )
-    centres = buckets.filter("parts > 1").drop("parts")
-    found = cut_lineage(
-        placed.join(centres, "bucket")
-        .withColumn("centre", F.array_contains("centres", F.col("vertex")))
-        .drop("centres")
-    )
-    return found, found.filter("component != main")
-
-
-def _pairs_left(outside: DataFrame) -> int:
-    """About how many pairs remain, as each member meets one group in all its buckets."""
-    most = outside.groupBy("vertex").agg(F.max("members").alias("members"))
-    return most.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+    return cut_lineage(placed.join(buckets.filter("apart > 0"), "bucket"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
