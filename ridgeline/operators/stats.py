@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.sources.storage import cut_lineage
+
 
 def spread(column: str, prefix: str | None = None) -> list[Column]:
     """Mean, minimum and maximum of ``column`` named avg_/min_/max_<prefix>."""
@@ -27,15 +29,13 @@ def profile(
     df: DataFrame,
     columns: Sequence[str],
     quantiles: Sequence[float] = (0.25, 0.5, 0.75),
-    accuracy: int = 100_000,
 ) -> DataFrame:
     """One typed row per column: n, mean, stddev, min, quartiles, max.
 
     Counts and moments of all columns come from one global aggregation,
     which yields a row even for empty input. Quartiles come from
     :func:`grouped_percentiles` over the columns unpivoted to (column, value):
-    each is a value of the column whose rank is within
-    ``(3 / accuracy) * n`` of the exact rank.
+    each is the value of the column at the exact rank.
     """
     aggs: list[Column] = []
     for c in columns:
@@ -64,7 +64,7 @@ def profile(
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column", "value"
     )
-    quartiles = grouped_percentiles(long, ["column"], "value", quantiles, accuracy)
+    quartiles = grouped_percentiles(long, ["column"], "value", quantiles)
     q = F.col("q")
     named = [q.getItem(i).alias(f"q{int(round(p * 100))}") for i, p in enumerate(quantiles)]
     return basic.join(quartiles.drop("n"), "column", "left").select(
@@ -72,95 +72,45 @@ def profile(
     )
 
 
-def tree_percentiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    percentiles: Sequence[float],
-    accuracy: int = 10_000,
-    points: int = 10_000,
-    fan_in: int = 64,
+def grouped_percentiles(
+    df: DataFrame, group: Sequence[str], value: str, percentiles: Sequence[float]
 ) -> DataFrame:
-    """Approximate percentiles per group, merged in two levels.
+    """Exact percentiles per group: ``group`` columns, ``n`` and ``q``.
 
-    A plain ``percentile_approx`` merges every map task's sketch of a group
-    in one reducer, so a few groups over a very large input funnel all
-    sketches into a few tasks. Here each group is first summarised per slice
-    of map tasks (``fan_in`` slices) at ``points + 1`` evenly spaced ranks;
-    the slices' points, each standing for ``1 / points`` of its slice's rows,
-    are then merged per group by a running weight. A returned value is a
-    value of the group whose rank is within
-    ``(1 / accuracy + 1 / points) * n`` of the exact rank ``ceil(p * n)``.
+    ``n`` counts the non-null values and ``q``, aligned with ``percentiles``,
+    holds for each p the value at rank ``ceil(p * n)``. Groups without values
+    are left out.
 
-    Returns ``group`` columns, ``n`` (non-null values) and ``q`` (an array
-    aligned with ``percentiles``).
+    Repeated values are counted before they are ordered. The distinct ones are
+    range-partitioned, so that a group with very many of them is spread over
+    tasks: each task ranks its own range, starting from the totals of the
+    ranges before it.
     """
-    grid = [i / points for i in range(points + 1)]
-    rows = df.where(F.col(value).isNotNull())
-    sliced = rows.groupBy(
-        *group, F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_slice")
-    ).agg(
-        F.count(F.lit(1)).alias("_m"),
-        F.percentile_approx(F.col(value).cast("double"), grid, accuracy).alias("_q"),
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group, F.col(value).cast("double").alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_times"))
     )
-    pts = sliced.select(
-        *group, "_slice", "_m", F.posexplode("_q").alias("_i", "_v")
-    ).where(F.col("_i") > 0)
-    keys = list(group)
-    upto = Window.partitionBy(*keys).orderBy("_v", "_slice", "_i").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    ranged = cut_lineage(
+        counts.repartitionByRange(*group, "_value").withColumn("_range", F.spark_partition_id())
     )
-    whole = Window.partitionBy(*keys)
-    weighted = pts.select(
-        *keys,
-        "_v",
-        F.sum(F.col("_m") / points).over(upto).alias("_w"),
-        F.sum(F.when(F.col("_i") == points, F.col("_m"))).over(whole).alias("_n"),
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("_range")
+    starts = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.sum("_times").alias("_held"))
+        .select(
+            *[F.col(g).alias(f"_{g}") for g in group],
+            F.col("_range").alias("_start_range"),
+            (F.sum("_held").over(upto) - F.col("_held")).alias("_before"),
+            F.sum("_held").over(whole).alias("n"),
+        )
     )
-    # The running weight of a value undercounts its rank by less than
-    # n / points (each slice rounds down by less than one point's weight), so
-    # the threshold is lowered by that much: when the slice summaries are
-    # exact the pick is the value at exactly rank ceil(p * n).
-    slack = F.col("_n") / points
-    picks = [
-        F.min(F.when(F.col("_w") >= F.ceil(F.lit(p) * F.col("_n")) - slack - 1e-9, F.col("_v")))
-        for p in percentiles
-    ]
-    return weighted.groupBy(*keys).agg(
-        F.max("_n").cast("long").alias("n"), F.array(*picks).alias("q")
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
+    within = Window.partitionBy(*group, "_range").orderBy("_value")
+    ranked = ranged.withColumn("_rank", F.sum("_times").over(within)).join(
+        starts, [*same, F.col("_range") == F.col("_start_range")]
     )
-
-
-# Inputs up to this size (the optimizer's estimate) feed at most about a
-# thousand map tasks of 128 MB, whose sketches one reducer merges cheaply.
-DIRECT_MERGE_LIMIT_BYTES = 128 * 1024**3
-
-
-def grouped_percentiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    percentiles: Sequence[float],
-    accuracy: int = 10_000,
-    direct_merge_limit_bytes: int = DIRECT_MERGE_LIMIT_BYTES,
-) -> DataFrame:
-    """Approximate percentiles per group: ``group`` columns, ``n`` and ``q``.
-
-    While the input is estimated at most ``direct_merge_limit_bytes``, one
-    ``percentile_approx`` per group is merged in one reducer (rank error at
-    most ``n / accuracy``). Larger inputs use :func:`tree_percentiles` with
-    ``accuracy`` points (rank error below ``3 * n / accuracy``), so no group
-    funnels an unbounded number of sketches into one task. The estimate comes
-    from the optimized plan; nothing is executed to choose.
-    """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) <= direct_merge_limit_bytes:
-        return (
-            df.where(F.col(value).isNotNull())
-            .groupBy(*group)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.percentile_approx(F.col(value).cast("double"), list(percentiles), accuracy).alias("q"),
-            )
-        )
-    return tree_percentiles(df, group, value, percentiles, accuracy, accuracy)
+    rank = F.col("_before") + F.col("_rank")
+    picks = [F.min(F.when(rank >= F.ceil(F.lit(p) * F.col("n")), F.col("_value"))) for p in percentiles]
+    return ranked.groupBy(*group).agg(F.max("n").alias("n"), F.array(*picks).alias("q"))

@@ -40,7 +40,7 @@ def export_by_city(people: DataFrame, path: str, mode: str = "errorifexists") ->
 
 def read_city_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of :func:`export_by_city`, the city recovered from folders."""
-    return read_csv(spark, path, PEOPLE, header=False)
+    return read_csv(spark, path, PEOPLE, header=False, multiline=True)
 
 
 def people_csv_roundtrip(people: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

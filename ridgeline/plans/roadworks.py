@@ -16,6 +16,7 @@ from ridgeline.functions.text import two_decimals
 from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.operators.nearest import nearest_target
+from ridgeline.sources.schemas import ROAD_WORKS
 from ridgeline.sources.storage import latest_version, new_version, run_folder, write_table
 from ridgeline.sources.tables import read_table
 
@@ -171,18 +172,22 @@ def roadworks_ingest(works: DataFrame, out_dir: str) -> DataFrame:
     return read_curated_works(works.sparkSession, out_dir)
 
 
+def _read_outcome(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    """Reports of one outcome; none if the latest run had no such reports."""
+    curated = curate_works(spark.createDataFrame([], ROAD_WORKS)).drop("rejected")
+    schema = curated.withColumn("outcome", F.lit(outcome)).schema
+    stored = spark.read.schema(schema).parquet(latest_version(spark, out_dir))
+    return stored.where(F.col("outcome") == outcome).select(*curated.columns)
+
+
 def read_quarantined_works(spark: SparkSession, out_dir: str) -> DataFrame:
     """Reports of the latest run that end before they start."""
-    return spark.read.parquet(f"{latest_version(spark, out_dir)}/outcome=quarantine")
+    return _read_outcome(spark, out_dir, "quarantine")
 
 
 def read_curated_works(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted reports of the latest run."""
-    path = f"{latest_version(spark, out_dir)}/outcome=curated"
-    return spark.read.parquet(path).select(
-        "work_id", "state", "city", "start_time", "end_time", "distance_mi", "distance_km",
-        "days", F.col("start_year").cast("int").alias("start_year"), "description",
-    )
+    return _read_outcome(spark, out_dir, "curated")
 
 
 def roadworks_enriched(works: DataFrame, cities: DataFrame, year: int = 2020) -> DataFrame:

@@ -184,16 +184,11 @@ def fraud_rate_by_state_year(txns: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of amount per category.
-
-    On large inputs the sketches are merged in two levels (see
-    ``operators.stats.grouped_percentiles``) so no category funnels every map
-    task's sketch into one task. Each answer is an amount of the category
-    whose rank is within ``3 * m / accuracy`` of the exact rank; ``n`` is exact.
-    """
+def amount_quantiles_by_category(txns: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of amount per category, each the amount
+    at that rank, and the number of amounts."""
     amounts = _unique(txns, "category", "amt")
-    return grouped_percentiles(amounts, ["category"], "amt", [0.5, 0.9, 0.99], accuracy).select(
+    return grouped_percentiles(amounts, ["category"], "amt", [0.5, 0.9, 0.99]).select(
         "category", "n",
         F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"),
     )

@@ -57,6 +57,15 @@ def classify_transactions(txns: DataFrame) -> DataFrame:
     )
 
 
+def rejected_transactions(txns: DataFrame) -> DataFrame:
+    """Distinct invalid transactions with the first rule each one breaks.
+
+    Copies are invalid together, so only invalid rows are deduplicated.
+    """
+    invalid = txns.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return distinct_by_key(invalid, "txn_id", REJECT_COLUMNS).select(*REJECT_COLUMNS)
+
+
 def ingest_transactions(txns: DataFrame, out_dir: str) -> str:
     """Write curated and rejected transactions as a new version under
     ``out_dir`` in one pass; returns the version folder."""
@@ -131,9 +140,7 @@ def txn_ingest_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def txn_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "txn_ingest")
-    ingest_transactions(read_table(spark, tables_dir, "card_txns"), out)
-    return read_rejects(spark, out)
+    return rejected_transactions(read_table(spark, tables_dir, "card_txns"))
 
 
 def txn_exploration_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

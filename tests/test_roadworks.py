@@ -105,3 +105,14 @@ def test_ingest_splits_curated_and_quarantine(spark, scratch_dir):
     rerun = rw.roadworks_ingest(works, out)
     assert rerun.count() == before
     assert_same_rows(spark_rows(rerun), duck_rows(con, rw.ROADWORKS_INGEST_SQL))
+
+
+def test_ingest_with_an_empty_side(spark, scratch_dir):
+    works = read_table(spark, data_dir("odd"), "road_works")
+    late = works.where("end_time < start_time")
+    fine = works.where("end_time >= start_time")
+    assert rw.roadworks_ingest(late, f"{scratch_dir}/late").isEmpty()
+    assert not rw.read_quarantined_works(spark, f"{scratch_dir}/late").isEmpty()
+    assert not rw.roadworks_ingest(fine, f"{scratch_dir}/fine").isEmpty()
+    none = rw.read_quarantined_works(spark, f"{scratch_dir}/fine")
+    assert none.isEmpty() and none.columns == rw.read_curated_works(spark, f"{scratch_dir}/fine").columns

@@ -1,4 +1,4 @@
-"""Two-level percentiles against exact ranks, on inputs spread over many tasks."""
+"""Grouped percentiles against exact ranks, on inputs spread over many tasks."""
 
 from __future__ import annotations
 
@@ -7,62 +7,30 @@ import random
 
 import pytest
 
-from ridgeline.operators.stats import grouped_percentiles, tree_percentiles
+from ridgeline.operators.stats import grouped_percentiles
 
 PERCENTILES = [0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
 
 
-def _check(values_by_group, got, tolerance):
-    for g, values in values_by_group.items():
-        values = sorted(values)
-        m = len(values)
-        n, q = got[g]
-        assert n == m
-        for p, v in zip(PERCENTILES, q):
-            exact = math.ceil(p * m)
-            lo = sum(1 for x in values if x < v) + 1
-            hi = sum(1 for x in values if x <= v)
-            assert lo <= hi, (g, p, v)
-            distance = 0 if lo <= exact <= hi else min(abs(lo - exact), abs(hi - exact))
-            assert distance <= tolerance * m, (g, p, v, exact, lo, hi)
-
-
 @pytest.mark.parametrize("partitions", [1, 7, 40])
-def test_ranks_within_bound(spark, partitions):
+def test_values_have_exact_ranks(spark, partitions):
     rnd = random.Random(partitions)
-    rows = []
-    for i in range(30_000):
-        rows.append(("big", round(rnd.lognormvariate(3, 1.5), 2)))
-    for i in range(900):
-        rows.append(("small", float(rnd.randint(1, 20))))  # heavy ties
-    rows.append(("one", 5.0))
+    rows = [("big", round(rnd.lognormvariate(3, 1.5), 2)) for _ in range(30_000)]
+    rows += [("small", float(rnd.randint(1, 20))) for _ in range(900)]  # heavy ties
+    rows += [("one", 5.0), (None, 7.0), (None, 8.0)]
     rows += [("nulls", None)] * 3
     df = spark.createDataFrame(rows, "g string, v double").repartition(partitions)
-    got = {r.g: (r.n, r.q) for r in tree_percentiles(df, ["g"], "v", PERCENTILES).collect()}
-    assert set(got) == {"big", "small", "one"}
+    got = {r.g: (r.n, r.q) for r in grouped_percentiles(df, ["g"], "v", PERCENTILES).collect()}
     by_group = {}
     for g, v in rows:
         if v is not None:
             by_group.setdefault(g, []).append(v)
-    _check(by_group, got, 0.001)
-
-
-def test_small_groups_are_exact(spark):
-    rnd = random.Random(3)
-    rows = [(f"g{k}", float(rnd.randint(0, 500))) for k in range(5) for _ in range(rnd.randint(1, 900))]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(13)
-    got = {r.g: (r.n, r.q) for r in tree_percentiles(df, ["g"], "v", PERCENTILES).collect()}
-    by_group = {}
-    for g, v in rows:
-        by_group.setdefault(g, []).append(v)
-    _check(by_group, got, 0.0)
+    expected = {
+        g: (len(vs), [sorted(vs)[math.ceil(p * len(vs)) - 1] for p in PERCENTILES]) for g, vs in by_group.items()
+    }
+    assert got == expected
 
 
-def test_both_merge_strategies_agree_on_bounds(spark):
-    rnd = random.Random(5)
-    rows = [("a", float(rnd.randint(0, 5000))) for _ in range(5000)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
-    values = {"a": [v for _, v in rows]}
-    for limit in (0, 1 << 40):
-        got = {r.g: (r.n, r.q) for r in grouped_percentiles(df, ["g"], "v", PERCENTILES, 10_000, limit).collect()}
-        _check(values, got, 0.0)
+def test_no_values_give_no_groups(spark):
+    df = spark.createDataFrame([("a", None)], "g string, v double")
+    assert grouped_percentiles(df, ["g"], "v", PERCENTILES).isEmpty()

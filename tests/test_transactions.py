@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -182,7 +183,7 @@ def test_approx_distinct_cards_within_bound(spark):
         assert r.cards_approx == e if e < 100 else abs(r.cards_approx - e) <= 0.05 * e
 
 
-def test_profile_quartiles_are_present_values(spark):
+def test_profile_quartiles_have_exact_ranks(spark):
     folder = data_dir("sf0.01")
     txns = read_table(spark, folder, "card_txns")
     rows = {r.column: r for r in tx.under_age_profile(txns).collect()}
@@ -193,8 +194,23 @@ def test_profile_quartiles_are_present_values(spark):
         assert r.min == s.min() and r.max == s.max()
         assert abs(r.mean - s.mean()) < 1e-9
         assert abs(r.stddev - s.std()) < 1e-9
-        for q in (r.q25, r.q50, r.q75):
-            assert q in set(s.astype(float))
+        ordered = sorted(s.astype(float))
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert q == ordered[math.ceil(p * len(ordered)) - 1]
+
+
+def test_velocity_of_a_busy_card_equals_direct_sums(spark):
+    start = datetime(2020, 5, 1, 22, 0, 0)
+    times = [start + timedelta(seconds=37 * (i // 2)) for i in range(600)]
+    rows = [
+        dict(txn_id=i, trans_date_trans_time=t, cc_num="c", amt=round(0.1 * (i % 7) + 0.01, 2))
+        for i, t in enumerate(times)
+    ]
+    for r in tx.card_velocity(_txns(spark, rows)).collect():
+        now = times[r.txn_id]
+        hour = [x["amt"] for x, t in zip(rows, times) if now - timedelta(hours=1) <= t <= now]
+        assert r.n_1h == len(hour) and r.amt_1h == pytest.approx(sum(hour))
+        assert r.n_24h == sum(t <= now for t in times)
 
 
 def test_velocity_window_edges(spark):
