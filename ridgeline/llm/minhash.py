@@ -141,12 +141,14 @@ def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> D
     placed = members.withColumn("component", F.col("vertex"))
     for turn in range(TURNS):
         found = _parted(placed, turn)
+        # either member of a pair may be its centre, so the first turn takes both, and no later one takes any
+        asked = "component != main and members > 2" if turn else "component != main or members = 2"
         centres = found.filter(F.array_contains("centres", F.col("vertex")))
         centres = centres.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("vertex", "n_shingles", "component")])
         # sets of too different sizes cannot be similar enough
         smaller, larger = (f("n_shingles", "n_shingles_b") for f in (F.least, F.greatest))
         pairs = (
-            found.filter("component != main")
+            found.filter(asked)
             .join(centres, "bucket")
             .filter((F.col("component") != F.col("component_b")) & (100 * smaller >= percent * larger))
             .select(F.greatest("vertex", "vertex_b").alias("a"), F.least("vertex", "vertex_b").alias("b"))

@@ -64,6 +64,14 @@ def test_copies_link_and_wordless_texts_do_not(documents):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 9]
 
 
+def test_every_separate_pair_of_near_copies_links(spark):
+    # made-up texts, each with one copy that has a last word more
+    texts = [" ".join(f"t{i}w{j}" for j in range(60)) for i in range(300)]
+    rows = [(2 * i + more, text + " more" * more) for i, text in enumerate(texts) for more in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_mix_meets_its_targets(documents):
     placed, pieces = mix_sources(documents)
     targets = {r.source: r.target for r in placed.collect()}
