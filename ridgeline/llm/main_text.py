@@ -31,8 +31,9 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text a reader never sees as such.
 UNSEEN = set("script style noscript template head title svg math iframe object canvas textarea select button".split())
-#: Elements and words in class, id or role that mark page furniture.
-FURNITURE = set("nav aside footer form dialog menu".split())
+#: Elements that are page furniture, and words in class, id or role that mark it.
+#: Words also stand on wrappers of whole pages ("has-sidebar"), as do forms.
+FURNITURE = set("nav aside footer dialog menu".split())
 FURNITURE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer form menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
@@ -41,26 +42,34 @@ FURNITURE_WORDS = set(
 #: The same, except within a main part, where these hold the title.
 TOP = {"header", "masthead", "topbar"}
 MAIN = {"article", "main"}
+#: Marks of reader comments, which may well be longer than the article.
+COMMENTS = {"comment", "comments", "disqus", "respond"}
+#: A marked element with more than this share of a page's text is a wrapper.
+WRAPPER = 2 / 3
 
 Block = tuple[str, int, int, bool, bool]
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, in furniture, in a main part)."""
+    """Collects (text, words, linked words, in furniture, in a main part) and the mark around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        #: Open elements: tag, unseen, furniture, main, link.
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        #: Number of the innermost mark around each block, and of the one around each mark; 0 is none.
+        self.marked: list[int] = []
+        self.marks = [0]
+        #: Open elements: tag, unseen, furniture, main, link, mark.
+        self.open: list[tuple[str, bool, bool, bool, bool, int]] = [("", False, False, False, False, 0)]
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, furniture, main, _ = self.open[-1]
+            _, _, furniture, main, _, mark = self.open[-1]
             self.blocks.append((text, text.count(" ") + 1, self.linked, furniture, main))
+            self.marked.append(mark)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,15 +79,19 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        _, unseen, furniture, main, link = self.open[-1]
+        _, unseen, furniture, main, link, mark = self.open[-1]
         if tag not in ("html", "body"):
             marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             words = {tag, *re.split(r"[\s_-]+", marks)}
-            furniture = furniture or tag in FURNITURE or bool(words & FURNITURE_WORDS) and tag not in MAIN
-            furniture = furniture or not main and bool(words & TOP)
+            furniture = furniture or tag in FURNITURE or tag == "header" and not main
             # reader comments are often articles of their own
-            furniture = furniture or tag == "article" and bool(words & {"comment", "comments"})
-        self.open.append((tag, unseen or tag in UNSEEN, furniture, main or tag in MAIN, link or tag == "a"))
+            furniture = furniture or tag != "main" and bool(words & (COMMENTS if tag != "article" else {"comment", "comments"}))
+            if tag == "main":
+                mark = 0
+            elif tag != "article" and words & (FURNITURE_WORDS if main else FURNITURE_WORDS | TOP):
+                self.marks.append(mark)
+                mark = len(self.marks) - 1
+        self.open.append((tag, unseen or tag in UNSEEN, furniture, main or tag in MAIN, link or tag == "a", mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # outside of void elements, browsers read <p/> as <p>
@@ -101,12 +114,32 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.split())
 
 
+    def judged(self) -> list[Block]:
+        """All blocks, with those in furniture that is marked by words or is a form.
+
+        Marked elements around most of the text are wrappers and no furniture.
+        Where a page has main parts, only the text in these counts.
+        """
+        placed = list(zip(self.blocks, self.marked))
+        free = [(block, mark) for block, mark in placed if not block[3]]
+        held = [0] * len(self.marks)
+        for (_, words, linked, _, _), mark in [x for x in free if x[0][4]] or free:
+            held[mark] += max(0, words - linked)
+        total = sum(held)
+        for mark in range(len(held) - 1, 0, -1):
+            held[self.marks[mark]] += held[mark]
+        marked = [False]
+        for mark in range(1, len(held)):
+            marked.append(marked[self.marks[mark]] or held[mark] <= WRAPPER * total)
+        return [(*block[:3], block[3] or marked[mark], block[4]) for block, mark in placed]
+
+
 def blocks_of(html: str | None) -> list[Block]:
     reader = _Blocks()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.judged()
 
 
 def _measures(blocks: list[Block]) -> np.ndarray:

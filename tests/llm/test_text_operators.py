@@ -117,6 +117,22 @@ def test_main_text_leaves_page_furniture():
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["div class='content-sidebar-wrap'", "div class='has-sidebar'", "form", "div id='header-and-menu'"]
+)
+@pytest.mark.parametrize("part", ["main", "article", "div"])
+def test_wrappers_of_whole_pages_are_no_furniture(wrapper, part):
+    # a made-up page; the comments are longer than its text
+    first, second = "The river rose by two metres during the night. " * 3, "By noon the lower bridge was closed to cars. " * 3
+    comments = "<div id=comments><article><p>" + "I was there and saw it. " * 40 + "</p></article></div>"
+    page = (
+        f"<body><{wrapper}><nav><a href=x>Home</a></nav><{part}><p>{first}</p><div class=ad>Buy our new boots now, they are "
+        f"very dry</div><p>{second}</p></{part}><div class=sidebar>All about our small town paper since 1950</div>{comments}"
+        f"</{wrapper.split()[0]}></body>"
+    )
+    assert main_text(page) == f"{first.strip()}\n{second.strip()}"
+
+
 def test_additive_model_learns_an_interaction():
     draw = np.random.default_rng(1)
     rows = draw.random((4000, 3))
