@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.llm.license_templates import PHRASES, TEMPLATES
+from ridgeline.llm.license_templates import OPENINGS, PHRASES, TEMPLATES
 from ridgeline.llm.tables import scan
 
 #: Lower case for A-Z; every other ASCII character but a-z and 0-9 parts words.
@@ -74,21 +74,34 @@ class Automaton:
         return end
 
 
-def find_licenses(documents: DataFrame, phrases: Mapping[str, str], templates: Mapping[str, str]) -> DataFrame:
+def find_licenses(
+    documents: DataFrame,
+    phrases: Mapping[str, str],
+    templates: Mapping[str, str],
+    openings: Mapping[str, str] | None = None,
+) -> DataFrame:
     """``documents`` without text, with ``n_words`` and ``places``.
 
     A place is (label, base, start, stop): the words from ``start`` up to
     ``stop``, counted from 0, that a phrase (base) or template matches. All
     places of phrases are given. Templates match where their first word
-    stands, as far as they can, and then go on behind the match. Null and empty
+    stands, as far as they can, and then go on behind the match. ``openings`` are
+    templates that count only where no other template starts. Null and empty
     texts have no words and no places. Other columns stay as they are.
     """
     wanted = [(label, True, Automaton(phrase)) for phrase, label in phrases.items()]
     wanted += [(label, False, Automaton(template)) for label, template in templates.items()]
+    begun = [(label, False, Automaton(opening)) for label, opening in (openings or {}).items()]
 
     def places(words: list[bytes]) -> list[dict]:
-        found, distinct = [], set(words)
-        for label, base, automaton in wanted:
+        distinct = set(words)
+        found = matches(words, distinct, wanted)
+        whole = {p["start"] for p in found if not p["base"]}
+        return found + [p for p in matches(words, distinct, begun) if p["start"] not in whole]
+
+    def matches(words: list[bytes], distinct: set[bytes], rules: list[tuple[str, bool, Automaton]]) -> list[dict]:
+        found = []
+        for label, base, automaton in rules:
             if not distinct.issuperset(automaton.mandatory):
                 continue
             behind = 0
@@ -124,7 +137,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``score`` is the largest share of the document's words in one place.
     """
-    found = find_licenses(scan(spark, tables_dir, "documents").select("doc_id", "text"), PHRASES, TEMPLATES)
+    found = find_licenses(scan(spark, tables_dir, "documents").select("doc_id", "text"), PHRASES, TEMPLATES, OPENINGS)
     base = F.filter("places", lambda p: p["base"])
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
     longest = F.array_max(F.transform("places", lambda p: p["stop"] - p["start"]))
