@@ -179,6 +179,22 @@ def test_wrappers_of_whole_pages_are_no_furniture(wrapper, part):
     assert main_text(page) == f"{first.strip()}\n{second.strip()}"
 
 
+def test_neighbours_decide_on_pages_without_marks():
+    # a made-up page; its heading and second paragraph are shorter than its footer lines
+    link = lambda text: f"<div><a href=x>{text}</a></div>"
+    kept = [
+        "Storm damage",
+        "The storm tore the roof off the old market hall on Friday and left most of the square under broken tiles.",
+        "Nobody was hurt.",
+        "The town wants to put up a tent until the hall has a new roof, which the mayor expects to take until spring.",
+        "Traders may pay their rent later, and those who lost goods can ask the town office for help from next week on.",
+    ]
+    footer = "Printed and published by the Small Town Paper Company, 12 Mill Lane, all rights reserved."
+    page = link("Home") + link("Local news") + link("Sport") + f"<h1>{kept[0]}</h1>" + "".join(f"<p>{p}</p>" for p in kept[1:])
+    page += link("Contact") + link("About us") + f"<div>{footer}</div>" + link("Privacy")
+    assert main_text(page).split("\n") == kept
+
+
 def test_additive_model_learns_an_interaction():
     draw = np.random.default_rng(1)
     rows = draw.random((4000, 3))
