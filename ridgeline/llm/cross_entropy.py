@@ -1,13 +1,14 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are models of the next byte given the bytes before it, so they share one
+Both are models of the next word given the words before it, so they share one
 vocabulary, are smoothed alike, and differ only in the texts they are counted
 on. A document that the target model predicts better than the background model
-resembles the target texts.
+resembles the target texts. No text counts in the models that score it, as
+every text would resemble itself.
 
 The counts are tables as large as the corpus makes them. Documents are scored
-in runs: a run asks the tables for the byte sequences it holds, each once, and
-only these reach the task that scores it.
+in runs: a run asks the tables for the word sequences it holds, and only these
+reach the task that scores it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,19 +27,38 @@ from ridgeline.llm.tables import file_order, scan
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.sources.storage import cut_lineage
 
-#: Length of the counted sequences: the predicted byte and those before it.
-ORDER = 4
-#: Added to each of the 256 counts behind a context.
+#: Length of the longest counted sequences: the predicted word and those before it.
+ORDER = 3
+#: Added to the count of every word where no word before it counts.
 SMOOTHING = 0.01
+#: Occurrences of a context that weigh as much as the prediction without its first word.
+BACK_OFF = 2.0
 #: Documents in a run.
 RUN = 1024
 
 
-def sequences(text: bytes | None) -> np.ndarray:
-    """Code of the ``ORDER`` bytes up to each byte of a text, which zeros precede."""
-    padded = np.frombuffer(b"\0" * (ORDER - 1) + (text or b""), np.uint8).astype(np.int64)
-    n = len(padded) - ORDER + 1
-    return sum(padded[i : i + n] << 8 * (ORDER - 1 - i) for i in range(ORDER))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The two lowest bits of a code are the length of its sequence.
+_LENGTH = 3
+
+
+def sequences(text: bytes | None) -> list[np.ndarray]:
+    """Codes of the 0, 1, ... ``ORDER`` words up to each word of a text and its end.
+
+    Words are split at ASCII white space, and A-Z count as lower case. Each
+    list starts at the first word that has enough words before it. A text
+    without words has no sequences.
+    """
+    words = (text or b"").lower().split()
+    if not words:
+        return [np.empty(0, np.int64)] * (ORDER + 1)
+    # no word is empty, so the empty one marks the end
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*words, b""]), np.uint64, len(words) + 1)
+    found, run = [np.zeros(len(hashes), np.int64)], np.zeros(len(hashes) + 1, np.uint64)
+    for length in range(1, ORDER + 1):
+        run = (run[:-1] ^ (run[:-1] >> np.uint64(32))) * _STEP + hashes[length - 1 :]
+        found.append((run & ~np.uint64(_LENGTH) | np.uint64(length)).view(np.int64))
+    return found
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +68,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "place": batch.column("place").to_pylist(),
                 "target": batch.column("target").to_pylist(),
-                "codes": [sequences(t) for t in batch.column("text").to_pylist()],
+                "codes": [np.concatenate(sequences(t)) for t in batch.column("text").to_pylist()],
             }
         )
         for place, run in frame.groupby("place"):
@@ -62,22 +83,44 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _scored(key: tuple, texts: pa.Table, losses: pa.Table) -> pa.Table:
-    order = np.argsort(losses.column("code").to_numpy())
-    codes = losses.column("code").to_numpy()[order]
-    target, background = (losses.column(c).to_numpy()[order] for c in ("target_loss", "background_loss"))
-    counts, means = [], ([], [])
-    for text in texts.column("text"):
-        found = np.searchsorted(codes, sequences(text.as_py()))
-        counts.append(len(found))
-        for mean, loss in zip(means, (target, background)):
-            mean.append(float(loss[found].mean()) if len(found) else None)
-    kept = texts.drop_columns(["text", "place"])
-    return (
-        kept.append_column("n_tokens", pa.array(counts, pa.int64()))
-        .append_column("target_loss", pa.array(means[0], pa.float64()))
-        .append_column("background_loss", pa.array(means[1], pa.float64()))
-    )
+def _loss(counts: list[np.ndarray], vocabulary: int) -> float:
+    """Mean loss of a text's words, given the counts of its ``sequences``."""
+    chance = (counts[1] + SMOOTHING) / (counts[0] + SMOOTHING * vocabulary)
+    for length in range(2, min(ORDER, len(chance)) + 1):
+        context = counts[length - 1][:-1]
+        chance[length - 1 :] = (counts[length] + BACK_OFF * chance[length - 1 :]) / (context + BACK_OFF)
+    return float(-np.log(chance[:-1]).mean())
+
+
+def _scored(vocabulary: int):
+    def run(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known.column("code").to_numpy())
+        # the last row stands for sequences that no other text has
+        codes = np.append(known.column("code").to_numpy()[order], np.iinfo(np.int64).max)
+        totals = [np.append(known.column(c).to_numpy()[order], 0) for c in ("n_target", "n")]
+        n_words, means = [], ([], [])
+        for text, target in zip(texts.column("text"), texts.column("_target").to_pylist()):
+            found = sequences(text.as_py())
+            n_words.append(max(0, len(found[0]) - 1))
+            if not n_words[-1]:
+                for mean in means:
+                    mean.append(None)
+                continue
+            own, places, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+            at = np.searchsorted(codes, own)
+            at[codes[at] != own] = len(codes) - 1
+            ends = np.cumsum([len(f) for f in found])[:-1]
+            for mean, total, counted in zip(means, totals, (target, True)):
+                others = np.maximum(total[at] - n * counted, 0)
+                mean.append(_loss(np.split(others[places], ends), vocabulary))
+        kept = texts.drop_columns(["text", "place", "_target"])
+        return (
+            kept.append_column("n_tokens", pa.array(n_words, pa.int64()))
+            .append_column("target_loss", pa.array(means[0], pa.float64()))
+            .append_column("background_loss", pa.array(means[1], pa.float64()))
+        )
+
+    return run
 
 
 def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -85,36 +128,33 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     ``documents`` is a table read from Parquet files. The target model is
     counted on the documents whose doc_id is in ``target_ids``, the background
-    model on all documents. Losses are in nats per byte; ``difference`` is the
-    target loss less the background loss, so lower is closer to the target.
+    model on all documents, both without the scored one. Tokens are words and
+    losses are in nats per word; ``difference`` is the target loss less the
+    background loss, so lower is closer to the target.
 
-    Null and empty texts have no tokens and null losses. Without any target
-    text, the target model gives every byte the same probability. Repeated rows
+    Texts that are null or have no words have no tokens and null losses. Without
+    any target text, the target model gives every word the same probability. Repeated rows
     count and are scored as often as they occur.
     """
     run = F.xxhash64("_file", F.floor(F.col("_row") / RUN))
     texts = file_order(documents).withColumn("place", run).drop("_file", "_row")
     texts = texts.withColumn("text", F.col("text").cast("binary"))
     chosen = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
-    marked = texts.select("doc_id", "text", "place").join(broadcast_if_small(chosen), "doc_id", "left")
-    marked = marked.select("place", "text", F.coalesce("_target", F.lit(False)).alias("target"))
+    columns = [c for c in texts.columns if c != "_target"]
+    texts = texts.join(broadcast_if_small(chosen), "doc_id", "left")
+    texts = texts.select(*columns, F.coalesce("_target", F.lit(False)).alias("_target"))
+    marked = texts.select("place", "text", F.col("_target").alias("target"))
     counts = cut_lineage(marked.mapInArrow(_counted, "place long, code long, n long, n_target long"))
 
-    totals = counts.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    totals = cut_lineage(totals.withColumn("context", F.shiftright("code", 8)))
-    contexts = totals.groupBy("context").agg(F.sum("n").alias("all"), F.sum("n_target").alias("all_target"))
-
-    def loss(n: str, everything: str):
-        return -F.log((F.col(n) + SMOOTHING) / (F.col(everything) + 256 * SMOOTHING))
-
-    model = totals.join(contexts, "context").select(
-        "code", loss("n_target", "all_target").alias("target_loss"), loss("n", "all").alias("background_loss")
-    )
-    asked = counts.select("place", "code").distinct().join(model, "code")
-    schema = T.StructType([f for f in texts.schema.fields if f.name not in ("text", "place")])
+    words = counts.filter(F.col("code").bitwiseAND(_LENGTH) == 1)
+    vocabulary = words.select("code").distinct().count()
+    # what occurs once is in no other text than the scored one
+    totals = counts.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).filter("n > 1")
+    asked = counts.select("place", "code").join(totals, "code")
+    schema = T.StructType([f for f in texts.schema.fields if f.name not in ("text", "place", "_target")])
     for name, kind in (("n_tokens", "long"), ("target_loss", "double"), ("background_loss", "double")):
         schema = schema.add(name, kind)
-    scored = texts.groupBy("place").cogroup(asked.groupBy("place")).applyInArrow(_scored, schema)
+    scored = texts.groupBy("place").cogroup(asked.groupBy("place")).applyInArrow(_scored(vocabulary), schema)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.llm.additive_model import fit
+from ridgeline.llm.cross_entropy import score_difference
 from ridgeline.llm.license_templates import OPENINGS, TEMPLATES
 from ridgeline.llm.licenses import Automaton, find_licenses
 from ridgeline.llm.main_text import main_text
@@ -73,6 +74,24 @@ def test_every_separate_pair_of_near_copies_links(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_word_order_tells_target_texts(spark, tmp_path):
+    # made-up texts of the same words; target texts have them in one order, all others in the reverse one
+    words = [f"word{i}" for i in range(40)]
+    draw = np.random.default_rng(6)
+    rows = []
+    for i in range(80):
+        starts = draw.integers(0, 34, 12)
+        runs = [words[s : s + 6][:: 1 if i % 2 else -1] for s in starts]
+        rows.append((i, " ".join(w for run in runs for w in run)))
+    spark.createDataFrame([*rows, (80, None), (81, " ")], "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    target = spark.createDataFrame([(i,) for i in range(1, 40, 2)], "doc_id long")
+    found = {r.doc_id: r for r in score_difference(spark.read.parquet(str(tmp_path / "t")), target).collect()}
+    assert found[3].n_tokens == 72 and found[80].n_tokens == found[81].n_tokens == 0 and found[81].difference is None
+    # also those that the target model has not seen
+    like, unlike = ([found[i].difference for i in range(first, 80, 2)] for first in (1, 0))
+    assert max(like) + 0.5 < min(unlike)
+
+
 def test_mix_meets_its_targets(documents):
     placed, pieces = mix_sources(documents)
     targets = {r.source: r.target for r in placed.collect()}
