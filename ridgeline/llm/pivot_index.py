@@ -81,16 +81,16 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _first_shared(near: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` lowest pivots that two sets share: the one list where a pair counts."""
+def _first_shared(near: np.ndarray, other: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The lowest pivots that two sets share, ``counts`` of them: the one list where a pair counts."""
     rest, first = near & other, np.zeros_like(near)
-    for _ in range(count):
-        low = rest & -rest
+    for taken in range(counts.max(initial=0)):
+        low = np.where(taken < counts, rest & -rest, 0)
         first, rest = first | low, rest ^ low
     return first
 
 
-def _compared(least: float, shared: int):
+def _compared(least: float, shared: dict[int, int]):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each vector and its component, over the lists of one cell."""
         rows = rows.sort_values(["list", "label", "one", "two"], ignore_index=True)
@@ -99,6 +99,8 @@ def _compared(least: float, shared: int):
         crossed = (rows["one"] != rows["two"]).to_numpy()
         copies, n = rows["copies"].to_numpy(), len(rows)
         lengths = rows["vector"].str.len().to_numpy()
+        # vectors of a length without pivots all meet in one list
+        counts = np.array([shared.get(length, 0) for length in lengths])
         wide = np.zeros((n, lengths.max()))
         for i, vector in enumerate(rows["vector"]):
             wide[i, : len(vector)] = vector
@@ -110,7 +112,7 @@ def _compared(least: float, shared: int):
             b = a + shift
             # of a list cut into parts, pairs within a part count once
             fit = (~crossed[a] | (part[a] != part[b])) & (lengths[a] == lengths[b])
-            fit &= _first_shared(near[a], near[b], shared) == listed[a]
+            fit &= _first_shared(near[a], near[b], counts[a]) == listed[a]
             a, b = a[fit], b[fit]
             close = np.einsum("ij,ij->i", units[a], units[b]) >= least
             a, b = a[close], b[close]
@@ -149,7 +151,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     sample = whole.filter(drawn).select("vector").distinct().toArrow().column("vector").to_pylist()
     lengths = {len(v) for v in sample}
     pivots = {n: choose_pivots(_unit(np.array(sorted(v for v in sample if len(v) == n), float))) for n in lengths}
-    shared = min([SHARED, *map(len, pivots.values())])
+    shared = {n: min(SHARED, len(known)) for n, known in pivots.items()}
 
     described = cut_lineage(
         whole.mapInArrow(_described(pivots), f"{_ddl(whole)}, vertex binary, near long, lists array<long>")

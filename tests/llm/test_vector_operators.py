@@ -33,3 +33,12 @@ def test_links_of_vectors(spark):
         assert found[i] == ((2 if i < 5 else 1 if i < 20 else 0), i)
     assert all(found[i] == (0, i) for i in range(100, 105))
     assert found[42] == (2, 2) and found[62] == (2, 2)
+
+
+def test_a_vector_of_another_length_leaves_links_alone(spark):
+    draw = np.random.default_rng(4)
+    base = draw.normal(size=(30, 16))
+    vectors = [*base, *(base + draw.normal(size=base.shape) * 0.01), np.ones(3)]
+    frame = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "id long, label int, vector array<double>")
+    found = {r.id: (r.n_links, r.component_id) for r in near_duplicate_vectors(frame).collect()}
+    assert found == {i: (1, i % 30) for i in range(60)} | {60: (0, 60)}
