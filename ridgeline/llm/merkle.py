@@ -146,6 +146,8 @@ def write_manifest(rows: DataFrame, group: str, key: str, digest: str, folder: s
     leaves = rows.select(
         F.struct("*").alias("kept"), tree.alias("tree"), F.col(key).alias("key"), F.col(digest).alias("node")
     )
+    # sorting reads its rows twice, and whatever they are made from should be read once
+    leaves = _store(leaves, f"{folder}/leaves")
     stored, subroots = _store_levels(leaves, ["key", "node"], f"{folder}/rows", levels)
     of_trees = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), "node")
     stored_over, roots = _store_levels(of_trees, ["of"], f"{folder}/groups", levels)
