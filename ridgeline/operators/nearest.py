@@ -6,15 +6,17 @@ neighbourhood through an equi-join on the cell. The nearest candidate is
 final when it lies within the query's safe radius: the smallest great-circle
 distance from the query to any point outside its 3x3 block. Queries left
 unresolved (no candidate, or the best one beyond the safe radius) go on to a
-coarser grid; the last pass compares the few that remain with every target.
+coarser grid. Those far from all targets are last: their distances to the
+occupied cells tell which few cells can hold the nearest target.
 The answer is the same as a full search, ties going to the smaller target id.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -23,6 +25,8 @@ from ridgeline.sources.storage import cut_lineage
 
 # Grid cell sizes in degrees, finest first; each divides 360.
 DEFAULT_CELL_DEGREES: tuple[float, ...] = (0.5, 4.0, 30.0)
+# Cell size of the last pass; there are at most 4,050 such cells on Earth.
+FAR_CELL_DEGREES = 4.0
 
 
 def _safe_radius_km(lat: Column, lng: Column, cell: float) -> Column:
@@ -52,6 +56,30 @@ def _cells_around(targets: DataFrame, lat: str, lng: str, cell: float) -> DataFr
     )
 
 
+def _possible_cells(occupied: list[Row], lat: Column, lng: Column) -> Column:
+    """The cells (_cell_row, _cell_col) that can hold the target nearest to a point.
+
+    No point of a cell is farther from its centre than the cell is long. So the
+    cell with the nearest centre bounds the distance to the nearest target, and
+    cells that lie wholly beyond that bound are out.
+    """
+    cell = FAR_CELL_DEGREES
+    reach = math.radians(cell) * EARTH_RADIUS_KM
+    away = [
+        F.struct(
+            F.lit(c["_cell_row"]).alias("_cell_row"),
+            F.lit(c["_cell_col"]).alias("_cell_col"),
+            haversine_km(
+                lat, lng, F.lit((c["_cell_row"] + 0.5) * cell), F.lit((c["_cell_col"] + 0.5) * cell)
+            ).alias("km"),
+        )
+        for c in occupied
+    ]
+    cells = F.array(*away)
+    closest = F.array_min(F.transform(cells, lambda c: c["km"]))
+    return F.filter(cells, lambda c: c["km"] <= closest + 2 * reach)
+
+
 def nearest_target(
     queries: DataFrame,
     targets: DataFrame,
@@ -123,9 +151,18 @@ def nearest_target(
         # reading the checkpointed leftovers is cheap; stop when none remain
         if pending.isEmpty():
             return _union(resolved)
-    everything = pending.join(broadcast_if_small(t), how="inner")
+    far = t.select(
+        "*",
+        F.floor(F.col(f"_t_{target_lat}") / FAR_CELL_DEGREES).alias("_cell_row"),
+        F.floor(F.col(f"_t_{target_lng}") / FAR_CELL_DEGREES).alias("_cell_col"),
+    )
+    occupied = far.select("_cell_row", "_cell_col").distinct().collect()
+    if not occupied:
+        return _union(resolved)
+    cells = _possible_cells(occupied, F.col(query_lat), F.col(query_lng))
+    candidates = pending.select("*", F.inline(cells)).join(broadcast_if_small(far), ["_cell_row", "_cell_col"])
     last = (
-        everything.withColumn(
+        candidates.withColumn(
             "distance_km",
             haversine_km(
                 F.col(query_lat),

@@ -9,6 +9,7 @@ required, because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -46,6 +47,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ridgeline/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_folder(spark: SparkSession, table: str, tables_dir: str) -> str:
+    """The lasting folder of a ``table`` that a job derives from ``tables_dir``.
+
+    It is the same in every run, so that a rerun replaces what readers find
+    there (see ``new_version``).
+    """
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/ridgeline/{table}/{source}"
+
+
+def replace_table(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``table_dir`` and read it back."""
+    version = new_version(table_dir)
+    write_table(df, version, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint directory.
 

@@ -62,7 +62,8 @@ def test_days_ignore_time_of_day(spark):
     assert got == {"a": 1, "b": 0, "c": -2, "d": None}
 
 
-def test_nearest_target_equals_brute_force_worldwide(spark):
+@pytest.mark.parametrize("cells", [(0.5, 4.0, 30.0), (0.5,)])
+def test_nearest_target_equals_brute_force_worldwide(spark, cells):
     import math
     import random
 
@@ -74,7 +75,10 @@ def test_nearest_target_equals_brute_force_worldwide(spark):
     queries += [("pole", 90.0, 0.0), ("line", 0.0, -179.99), ("none", None, 1.0)]
     t = spark.createDataFrame(targets, "tid bigint, lat double, lng double")
     q = spark.createDataFrame(queries, "qid string, qlat double, qlng double")
-    got = {r.qid: (r.tid, r.distance_km) for r in nearest_target(q, t, "qid", "qlat", "qlng", "tid", "lat", "lng").collect()}
+    found = nearest_target(q, t, "qid", "qlat", "qlng", "tid", "lat", "lng", cell_degrees=cells)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    got = {r.qid: (r.tid, r.distance_km) for r in found.collect()}
 
     def hav(a, b, c, d):
         p1, p2 = math.radians(a), math.radians(c)
