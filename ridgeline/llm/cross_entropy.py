@@ -6,9 +6,10 @@ on. A document that the target model predicts better than the background model
 resembles the target texts. No text counts in the models that score it, as
 every text would resemble itself.
 
-The counts are tables as large as the corpus makes them. Documents are scored
-in runs: a run asks the tables for the word sequences it holds, and only these
-reach the task that scores it.
+What is counted grows with the corpus: every sequence of up to three words.
+Documents are counted and scored in runs. A run sends the sequences it holds,
+sorted and packed, to the tasks that add them up, each for a range of sequences.
+These answer with the totals in the same order, so no sequence travels back.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.llm.tables import file_order, scan
+from ridgeline.llm.tables import scan
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.sources.storage import cut_lineage
 
@@ -35,7 +35,13 @@ SMOOTHING = 0.01
 BACK_OFF = 2.0
 #: Documents in a run.
 RUN = 1024
+#: Bytes of text for each task that adds up sequences.
+SHARE = 8_000_000
+#: Bits of a sequence's code. Of unseen sequences, one in 70 million is taken for
+#: another per million different ones that the corpus has.
+BITS = 48
 
+COUNTED = "place long, first long, last long, share long, size long, codes binary, n binary, n_target binary"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: The two lowest bits of a code are the length of its sequence.
@@ -57,30 +63,67 @@ def sequences(text: bytes | None) -> list[np.ndarray]:
     found, run = [np.zeros(len(hashes), np.int64)], np.zeros(len(hashes) + 1, np.uint64)
     for length in range(1, ORDER + 1):
         run = (run[:-1] ^ (run[:-1] >> np.uint64(32))) * _STEP + hashes[length - 1 :]
-        found.append((run & ~np.uint64(_LENGTH) | np.uint64(length)).view(np.int64))
+        found.append((run >> np.uint64(64 - BITS) & ~np.uint64(_LENGTH) | np.uint64(length)).view(np.int64))
     return found
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sequences of each run in a batch, with their counts in all and in target texts."""
-    for batch in batches:
-        frame = pd.DataFrame(
-            {
-                "place": batch.column("place").to_pylist(),
-                "target": batch.column("target").to_pylist(),
-                "codes": [np.concatenate(sequences(t)) for t in batch.column("text").to_pylist()],
-            }
-        )
-        for place, run in frame.groupby("place"):
-            codes, n = np.unique(np.concatenate(run["codes"].tolist()), return_counts=True)
-            chosen = [np.empty(0, np.int64), *run["codes"][run["target"]]]
-            known, hits = np.unique(np.concatenate(chosen), return_counts=True)
-            in_target = np.zeros_like(n)
-            in_target[np.searchsorted(codes, known)] = hits
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([place] * len(codes), pa.int64()), *map(pa.array, (codes, n, in_target))],
-                ["place", "code", "n", "n_target"],
-            )
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little space: compressed byte by byte, the highest bytes together."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def _held(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes of some texts, in order, and how often each occurs."""
+    return np.unique(np.concatenate([np.empty(0, np.int64), *(c for t in texts for c in sequences(t))]), return_counts=True)
+
+
+def _counted(shares: int):
+    """Each run's codes with their counts in all and in target texts, one row per share.
+
+    A run may come in several batches, each with a stretch of its rows.
+    """
+    edges = np.arange(1, shares) * (2.0**BITS / shares)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame = batch.to_pandas()
+            for place, rows in frame.groupby("place"):
+                codes, n = _held(rows["text"].tolist())
+                known, hits = _held(rows["text"][rows["target"]].tolist())
+                in_target = np.zeros_like(n)
+                in_target[np.searchsorted(codes, known)] = hits
+                ends = [0, *np.searchsorted(codes, edges), len(codes)]
+                parts = [(share, *ab) for share, ab in enumerate(zip(ends, ends[1:])) if ab[0] < ab[1]]
+                same = (place, rows["at"].min(), rows["at"].max())
+                numbers = [[*same, share, end - begin] for share, begin, end in parts]
+                packed = [
+                    [_pack(np.diff(codes[a:b], prepend=0)), _pack(n[a:b]), _pack(in_target[a:b])] for _, a, b in parts
+                ]
+                if parts:
+                    columns = [pa.array(c, pa.int64()) for c in zip(*numbers)] + [pa.array(c) for c in zip(*packed)]
+                    yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in COUNTED.split(", ")])
+
+    return run
+
+
+def _added(asked: pa.Table) -> pa.Table:
+    """The rows of one share with totals over all runs instead of a run's own counts."""
+    sizes = asked.column("size").to_pylist()
+    lists = {c: [_unpack(x.as_py(), n) for x, n in zip(asked.column(c), sizes)] for c in ("codes", "n", "n_target")}
+    codes, where = np.unique(np.concatenate([np.cumsum(c) for c in lists["codes"]]), return_inverse=True)
+    words = int((codes & _LENGTH == 1).sum())
+    answer = asked.drop_columns(["codes", "n", "n_target"])
+    for name in ("n", "n_target"):
+        total = np.bincount(where, np.concatenate(lists[name])).astype(np.int64)[where]
+        answer = answer.append_column(name, pa.array(map(_pack, np.split(total, np.cumsum(sizes)[:-1])), pa.binary()))
+    # the number of different words is told once
+    return answer.append_column("words", pa.array([words] + [0] * (len(sizes) - 1), pa.int64()))
 
 
 def _loss(counts: list[np.ndarray], vocabulary: int) -> float:
@@ -93,14 +136,20 @@ def _loss(counts: list[np.ndarray], vocabulary: int) -> float:
 
 
 def _scored(vocabulary: int):
-    def run(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("code").to_numpy())
-        # the last row stands for sequences that no other text has
-        codes = np.append(known.column("code").to_numpy()[order], np.iinfo(np.int64).max)
-        totals = [np.append(known.column(c).to_numpy()[order], 0) for c in ("n_target", "n")]
+    def run(key: tuple, texts: pa.Table, totals: pa.Table) -> pa.Table:
+        texts = texts.sort_by("at")
+        at, all_texts = texts.column("at").to_numpy(), texts.column("text").to_pylist()
+        codes, counts = [], {"n_target": [], "n": []}
+        for (first, last), part in totals.to_pandas().sort_values("share").groupby(["first", "last"]):
+            codes.append(_held(all_texts[np.searchsorted(at, first) : np.searchsorted(at, last, "right")])[0])
+            for name, found in counts.items():
+                found += map(_unpack, part[name], part["size"])
+        # the last code stands for none
+        codes, places = np.unique(np.concatenate([*codes, [np.iinfo(np.int64).max]]), return_index=True)
+        known = [np.concatenate([*found, [0]])[places] for found in counts.values()]
         n_words, means = [], ([], [])
-        for text, target in zip(texts.column("text"), texts.column("_target").to_pylist()):
-            found = sequences(text.as_py())
+        for text, target in zip(all_texts, texts.column("target").to_pylist()):
+            found = sequences(text)
             n_words.append(max(0, len(found[0]) - 1))
             if not n_words[-1]:
                 for mean in means:
@@ -108,16 +157,16 @@ def _scored(vocabulary: int):
                 continue
             own, places, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
             at = np.searchsorted(codes, own)
-            at[codes[at] != own] = len(codes) - 1
             ends = np.cumsum([len(f) for f in found])[:-1]
-            for mean, total, counted in zip(means, totals, (target, True)):
-                others = np.maximum(total[at] - n * counted, 0)
-                mean.append(_loss(np.split(others[places], ends), vocabulary))
-        kept = texts.drop_columns(["text", "place", "_target"])
-        return (
-            kept.append_column("n_tokens", pa.array(n_words, pa.int64()))
-            .append_column("target_loss", pa.array(means[0], pa.float64()))
-            .append_column("background_loss", pa.array(means[1], pa.float64()))
+            for mean, total, counted in zip(means, known, (target, True)):
+                mean.append(_loss(np.split((total[at] - n * counted)[places], ends), vocabulary))
+        return pa.table(
+            {
+                "kept": texts.column("kept"),
+                "n_tokens": pa.array(n_words, pa.int64()),
+                "target_loss": pa.array(means[0], pa.float64()),
+                "background_loss": pa.array(means[1], pa.float64()),
+            }
         )
 
     return run
@@ -134,28 +183,32 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     Texts that are null or have no words have no tokens and null losses. Without
     any target text, the target model gives every word the same probability. Repeated rows
-    count and are scored as often as they occur.
+    count and are scored as often as they occur. Other columns stay, but those of
+    the new names are replaced.
     """
-    run = F.xxhash64("_file", F.floor(F.col("_row") / RUN))
-    texts = file_order(documents).withColumn("place", run).drop("_file", "_row")
-    texts = texts.withColumn("text", F.col("text").cast("binary"))
-    chosen = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
-    columns = [c for c in texts.columns if c != "_target"]
-    texts = texts.join(broadcast_if_small(chosen), "doc_id", "left")
-    texts = texts.select(*columns, F.coalesce("_target", F.lit(False)).alias("_target"))
-    marked = texts.select("place", "text", F.col("_target").alias("target"))
-    counts = cut_lineage(marked.mapInArrow(_counted, "place long, code long, n long, n_target long"))
-
-    words = counts.filter(F.col("code").bitwiseAND(_LENGTH) == 1)
-    vocabulary = words.select("code").distinct().count()
-    # what occurs once is in no other text than the scored one
-    totals = counts.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).filter("n > 1")
-    asked = counts.select("place", "code").join(totals, "code")
-    schema = T.StructType([f for f in texts.schema.fields if f.name not in ("text", "place", "_target")])
-    for name, kind in (("n_tokens", "long"), ("target_loss", "double"), ("background_loss", "double")):
-        schema = schema.add(name, kind)
-    scored = texts.groupBy("place").cogroup(asked.groupBy("place")).applyInArrow(_scored(vocabulary), schema)
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    new = ["n_tokens", "target_loss", "background_loss", "difference"]
+    chosen = target_ids.select(F.col("doc_id").alias("chosen")).distinct().withColumn("target", F.lit(True))
+    texts = documents.select(
+        F.struct(*[c for c in documents.columns if c not in ("text", *new)]).alias("kept"),
+        F.col("text").cast("binary").alias("text"),
+        F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / RUN)).alias("place"),
+        F.col("_metadata.row_index").alias("at"),
+    )
+    texts = texts.join(broadcast_if_small(chosen), F.col("kept.doc_id") == F.col("chosen"), "left")
+    texts = texts.select("kept", "text", "place", "at", F.coalesce("target", F.lit(False)).alias("target"))
+
+    shares = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE
+    counts = texts.select("place", "at", "text", "target").mapInArrow(_counted(shares), COUNTED)
+    totals = cut_lineage(
+        counts.groupBy("share").applyInArrow(
+            _added, "place long, first long, last long, share long, size long, n binary, n_target binary, words long"
+        )
+    )
+    vocabulary = totals.agg(F.sum("words")).first()[0] or 0
+    schema = T.StructType([texts.schema["kept"]]).add("n_tokens", "long")
+    schema = schema.add("target_loss", "double").add("background_loss", "double")
+    scored = texts.groupBy("place").cogroup(totals.groupBy("place")).applyInArrow(_scored(vocabulary), schema)
+    return scored.select("kept.*", *new[:-1], (F.col("target_loss") - F.col("background_loss")).alias("difference"))
 
 
 def document_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
