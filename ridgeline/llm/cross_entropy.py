@@ -34,12 +34,12 @@ SMOOTHING = 0.01
 #: Occurrences of a context that weigh as much as the prediction without its first word.
 BACK_OFF = 2.0
 #: Documents in a run.
-RUN = 1024
+RUN = 2048
 #: Bytes of text for each task that adds up sequences.
 SHARE = 8_000_000
-#: Bits of a sequence's code. Of unseen sequences, one in 70 million is taken for
-#: another per million different ones that the corpus has.
-BITS = 48
+#: Bits of a sequence's code beyond those that number all bytes of the corpus. So
+#: about one unseen sequence in 10,000 is taken for another, however large it is.
+SPARE = 14
 
 COUNTED = "place long, first long, last long, share long, size long, codes binary, n binary, n_target binary"
 
@@ -48,7 +48,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LENGTH = 3
 
 
-def sequences(text: bytes | None) -> list[np.ndarray]:
+def sequences(text: bytes | None, bits: int) -> list[np.ndarray]:
     """Codes of the 0, 1, ... ``ORDER`` words up to each word of a text and its end.
 
     Words are split at ASCII white space, and A-Z count as lower case. Each
@@ -63,7 +63,7 @@ def sequences(text: bytes | None) -> list[np.ndarray]:
     found, run = [np.zeros(len(hashes), np.int64)], np.zeros(len(hashes) + 1, np.uint64)
     for length in range(1, ORDER + 1):
         run = (run[:-1] ^ (run[:-1] >> np.uint64(32))) * _STEP + hashes[length - 1 :]
-        found.append((run >> np.uint64(64 - BITS) & ~np.uint64(_LENGTH) | np.uint64(length)).view(np.int64))
+        found.append((run >> np.uint64(64 - bits) & ~np.uint64(_LENGTH) | np.uint64(length)).view(np.int64))
     return found
 
 
@@ -78,26 +78,29 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
-def _held(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The different codes of some texts, in order, and how often each occurs."""
-    return np.unique(np.concatenate([np.empty(0, np.int64), *(c for t in texts for c in sequences(t))]), return_counts=True)
+def _held(found: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different codes of some texts, in order, with their counts in all and in target texts."""
+    nothing = np.empty(0, np.int64)
+    codes, n = np.unique(np.concatenate([nothing, *found]), return_counts=True)
+    known, hits = np.unique(np.concatenate([nothing, *(f for f, t in zip(found, target) if t)]), return_counts=True)
+    in_target = np.zeros_like(n)
+    in_target[np.searchsorted(codes, known)] = hits
+    return codes, n, in_target
 
 
-def _counted(shares: int):
+def _counted(shares: int, bits: int):
     """Each run's codes with their counts in all and in target texts, one row per share.
 
     A run may come in several batches, each with a stretch of its rows.
     """
-    edges = np.arange(1, shares) * (2.0**BITS / shares)
+    edges = np.arange(1, shares) * (2.0**bits / shares)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             frame = batch.to_pandas()
             for place, rows in frame.groupby("place"):
-                codes, n = _held(rows["text"].tolist())
-                known, hits = _held(rows["text"][rows["target"]].tolist())
-                in_target = np.zeros_like(n)
-                in_target[np.searchsorted(codes, known)] = hits
+                found = [np.concatenate(sequences(text, bits)) for text in rows["text"]]
+                codes, n, in_target = _held(found, rows["target"])
                 ends = [0, *np.searchsorted(codes, edges), len(codes)]
                 parts = [(share, *ab) for share, ab in enumerate(zip(ends, ends[1:])) if ab[0] < ab[1]]
                 same = (place, rows["at"].min(), rows["at"].max())
@@ -113,15 +116,16 @@ def _counted(shares: int):
 
 
 def _added(asked: pa.Table) -> pa.Table:
-    """The rows of one share with totals over all runs instead of a run's own counts."""
+    """The rows of one share with the counts of all other runs instead of their own."""
     sizes = asked.column("size").to_pylist()
     lists = {c: [_unpack(x.as_py(), n) for x, n in zip(asked.column(c), sizes)] for c in ("codes", "n", "n_target")}
     codes, where = np.unique(np.concatenate([np.cumsum(c) for c in lists["codes"]]), return_inverse=True)
     words = int((codes & _LENGTH == 1).sum())
     answer = asked.drop_columns(["codes", "n", "n_target"])
     for name in ("n", "n_target"):
-        total = np.bincount(where, np.concatenate(lists[name])).astype(np.int64)[where]
-        answer = answer.append_column(name, pa.array(map(_pack, np.split(total, np.cumsum(sizes)[:-1])), pa.binary()))
+        own = np.concatenate(lists[name])
+        others = np.bincount(where, own).astype(np.int64)[where] - own
+        answer = answer.append_column(name, pa.array(map(_pack, np.split(others, np.cumsum(sizes)[:-1])), pa.binary()))
     # the number of different words is told once
     return answer.append_column("words", pa.array([words] + [0] * (len(sizes) - 1), pa.int64()))
 
@@ -135,31 +139,33 @@ def _loss(counts: list[np.ndarray], vocabulary: int) -> float:
     return float(-np.log(chance[:-1]).mean())
 
 
-def _scored(vocabulary: int):
+def _scored(vocabulary: int, bits: int):
     def run(key: tuple, texts: pa.Table, totals: pa.Table) -> pa.Table:
         texts = texts.sort_by("at")
-        at, all_texts = texts.column("at").to_numpy(), texts.column("text").to_pylist()
-        codes, counts = [], {"n_target": [], "n": []}
+        at, target = texts.column("at").to_numpy(), texts.column("target").to_numpy()
+        held = [sequences(text, bits) for text in texts.column("text").to_pylist()]
+        # the last code keeps the arrays from being empty
+        codes, counts = [np.array([np.iinfo(np.int64).max])], ([np.zeros(1, np.int64)], [np.zeros(1, np.int64)])
         for (first, last), part in totals.to_pandas().sort_values("share").groupby(["first", "last"]):
-            codes.append(_held(all_texts[np.searchsorted(at, first) : np.searchsorted(at, last, "right")])[0])
-            for name, found in counts.items():
-                found += map(_unpack, part[name], part["size"])
-        # the last code stands for none
-        codes, places = np.unique(np.concatenate([*codes, [np.iinfo(np.int64).max]]), return_index=True)
-        known = [np.concatenate([*found, [0]])[places] for found in counts.values()]
+            rows = slice(np.searchsorted(at, first), np.searchsorted(at, last, "right"))
+            found, *own = _held([np.concatenate(h) for h in held[rows]], target[rows])
+            codes.append(found)
+            for count, mine, name in zip(counts, own, ("n", "n_target")):
+                count.append(mine + np.concatenate([_unpack(*packed) for packed in zip(part[name], part["size"])]))
+        codes, places = np.unique(np.concatenate(codes), return_index=True)
+        in_all, in_target = (np.concatenate(count)[places] for count in counts)
         n_words, means = [], ([], [])
-        for text, target in zip(all_texts, texts.column("target").to_pylist()):
-            found = sequences(text)
+        for found, chosen in zip(held, target):
             n_words.append(max(0, len(found[0]) - 1))
             if not n_words[-1]:
                 for mean in means:
                     mean.append(None)
                 continue
             own, places, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-            at = np.searchsorted(codes, own)
+            known = np.searchsorted(codes, own)
             ends = np.cumsum([len(f) for f in found])[:-1]
-            for mean, total, counted in zip(means, known, (target, True)):
-                mean.append(_loss(np.split((total[at] - n * counted)[places], ends), vocabulary))
+            for mean, total, counted in zip(means, (in_target, in_all), (chosen, True)):
+                mean.append(_loss(np.split((total[known] - n * counted)[places], ends), vocabulary))
         return pa.table(
             {
                 "kept": texts.column("kept"),
@@ -197,8 +203,9 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = texts.join(broadcast_if_small(chosen), F.col("kept.doc_id") == F.col("chosen"), "left")
     texts = texts.select("kept", "text", "place", "at", F.coalesce("target", F.lit(False)).alias("target"))
 
-    shares = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE
-    counts = texts.select("place", "at", "text", "target").mapInArrow(_counted(shares), COUNTED)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares, bits = 1 + size // SHARE, min(62, size.bit_length() + SPARE)
+    counts = texts.select("place", "at", "text", "target").mapInArrow(_counted(shares, bits), COUNTED)
     totals = cut_lineage(
         counts.groupBy("share").applyInArrow(
             _added, "place long, first long, last long, share long, size long, n binary, n_target binary, words long"
@@ -207,7 +214,7 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     vocabulary = totals.agg(F.sum("words")).first()[0] or 0
     schema = T.StructType([texts.schema["kept"]]).add("n_tokens", "long")
     schema = schema.add("target_loss", "double").add("background_loss", "double")
-    scored = texts.groupBy("place").cogroup(totals.groupBy("place")).applyInArrow(_scored(vocabulary), schema)
+    scored = texts.groupBy("place").cogroup(totals.groupBy("place")).applyInArrow(_scored(vocabulary, bits), schema)
     return scored.select("kept.*", *new[:-1], (F.col("target_loss") - F.col("background_loss")).alias("difference"))
 
 
