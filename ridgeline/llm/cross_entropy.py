@@ -38,8 +38,8 @@ RUN = 2048
 #: Bytes of text for each task that adds up sequences.
 SHARE = 8_000_000
 #: Bits of a sequence's code beyond those that number all bytes of the corpus. So
-#: about one unseen sequence in 10,000 is taken for another, however large it is.
-SPARE = 14
+#: about one unseen sequence in 3,000 is taken for another, however large it is.
+SPARE = 12
 
 COUNTED = "place long, first long, last long, share long, size long, codes binary, n binary, n_target binary"
 
