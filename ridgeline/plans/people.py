@@ -133,22 +133,24 @@ def curate_people(people: DataFrame) -> DataFrame:
 
 def people_ingest(people: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write the curated table partitioned by city and a quarantine of records
-    with invalid birth dates; return the curated records.
+    with invalid birth dates; return the curated records as written.
 
+    The folders are named by a column of their own, as a folder name cannot tell
+    an empty city from a missing one.
     The quarantine keeps the raw text of the rejected date.
     """
     curated = curate_people(people)
     write_table(
-        curated.repartitionByRange("city", "record_id"),
+        curated.withColumn("by_city", F.col("city")).repartitionByRange("city", "record_id"),
         f"{out_dir}/curated",
-        partition_by=["city"],
+        partition_by=["by_city"],
         mode=mode,
     )
     quarantine = people.where(iso_date("birth_date").isNull()).select(
         *PEOPLE_FIELDS, F.lit("birth_date_invalid").alias("reason")
     )
     write_table(quarantine, f"{out_dir}/quarantine", mode=mode)
-    return curated
+    return people.sparkSession.read.schema(curated.schema).parquet(f"{out_dir}/curated").select(*curated.columns)
 
 
 # --------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from ridgeline.operators.dedup import distinct_by_key, distinct_for_layout
 from ridgeline.operators.joins import broadcast_if_small
 from ridgeline.operators.nearest import nearest_target
 from ridgeline.sources.schemas import ROAD_WORKS
-from ridgeline.sources.storage import latest_version, new_version, run_folder, write_table
+from ridgeline.sources.storage import latest_version, new_version, run_folder, table_folder, write_table
 from ridgeline.sources.tables import read_table
 
 KM_PER_MILE = 1.61
@@ -246,7 +246,7 @@ def state_work_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roadworks_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return roadworks_ingest(_works(spark, tables_dir), run_folder(spark, "roadworks_ingest"))
+    return roadworks_ingest(_works(spark, tables_dir), table_folder(spark, "roadworks_ingest", tables_dir))
 
 
 def roadworks_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:

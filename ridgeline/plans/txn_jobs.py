@@ -23,6 +23,7 @@ from ridgeline.sources.storage import (
     latest_version,
     new_version,
     run_folder,
+    table_folder,
     write_table,
     write_tables,
 )
@@ -134,7 +135,7 @@ def exploration_report(txns: DataFrame, out_dir: str, mode: str = "errorifexists
 
 
 def txn_ingest_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "txn_ingest")
+    out = table_folder(spark, "txn_ingest", tables_dir)
     ingest_transactions(read_table(spark, tables_dir, "card_txns"), out)
     return read_curated(spark, out)
 
