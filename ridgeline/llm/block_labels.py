@@ -79,6 +79,11 @@ PAGES = [
     [(2, 1.0, 0), (3, 0.0, 1), (29, 0.0, 1), (53, 0.0, 1), (10, 0.0, 0), (2, 1.0, 0), (12, 0.0, 0), (1, 1.0, 0)],
     # a plain text page with no links at all
     [(3, 0.0, 1), (40, 0.0, 1), (35, 0.0, 1), (4, 0.0, 1), (57, 0.0, 1), (30, 0.0, 1)],
+    # short notes with nothing around them
+    [(1, 0.0, 1), (5, 0.0, 1)],
+    [(2, 0.0, 1), (9, 0.0, 1)],
+    [(6, 0.0, 1), (3, 0.0, 1), (7, 0.0, 1)],
+    [(4, 0.0, 1)],
 ]
 
 
