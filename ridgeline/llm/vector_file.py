@@ -1,9 +1,9 @@
 """Exact search of the highest inner products with vector-approximation files.
 
-Vectors lie in blocks. Each block also has an approximation that gives every
+Vectors lie in blocks, of which only an approximation is scanned: it gives every
 component one of 256 cells, from which follow bounds on an inner product. A
-search scans the cells, and reads exact vectors in the order of their bounds
-until no unread one can reach the k-th result.
+vector whose upper bound is below the k-th best lower bound of a query cannot be
+among its results. Only for the few others are exact vectors read.
 """
 
 from __future__ import annotations
@@ -22,83 +22,75 @@ from ridgeline.sources.storage import cut_lineage
 
 #: Vectors in a block, queries in a block, and blocks that meet in one group.
 BLOCK, QUERIES, GROUP = 4096, 512, 64
-#: Larger components are cut to this, so that no inner product of up to 1,024
-#: components overflows.
-LARGEST = 1 << 26
-#: Exact vectors read at a time.
-STEP = 32
 
-PACKED = "n int, dims int, ids binary, exact binary, low binary, width binary, cells binary"
 
+def _matrices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Up to ``size`` vectors of one length at a time: their rows, ids and components."""
+    for batch in batches:
+        names = np.array([batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "id")])
+        vectors = batch.column("vector")
+        lengths = np.diff(vectors.offsets.to_numpy())
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+        for dims in np.unique(lengths):
+            matrix = values[np.repeat(lengths == dims, lengths)].reshape(-1, dims)
+            own = names[:, lengths == dims]
+            for i in range(0, len(matrix), size):
+                yield *own[:, i : i + size], matrix[i : i + size]
 
-def _packed(size: int):
-    """Blocks of up to ``size`` vectors of one length, with their cells."""
+
+def _packed(size: int, approximate: bool):
+    """Blocks of vectors as one row each, with their cells or as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            vectors = batch.column("vector")
-            lengths = np.diff(vectors.offsets.to_numpy())
-            values = vectors.flatten().to_numpy(zero_copy_only=False)
-            for dims in np.unique(lengths):
-                own = np.repeat(lengths == dims, lengths)
-                matrix, names = values[own].reshape(-1, dims), ids[lengths == dims]
-                for i in range(0, len(names), size):
-                    yield _block(names[i : i + size], matrix[i : i + size])
+        for rows, ids, exact in _matrices(batches, size):
+            block = {"rows": rows, "ids": ids, "exact": exact}
+            if approximate:
+                low = exact.min(axis=0)
+                # without a sign, differences of any two numbers fit
+                above = exact.astype(np.uint64) - low.astype(np.uint64)
+                width = above.max(axis=0) // np.uint64(256) + np.uint64(1)
+                block = {"rows": rows, "ids": ids, "low": low, "width": width, "cells": (above // width).astype(np.uint8)}
+            row = {"n": len(rows), "dims": exact.shape[1]} | {name: part.tobytes() for name, part in block.items()}
+            kinds = [(name, pa.binary() if name in block else pa.int32()) for name in row]
+            yield pa.RecordBatch.from_pylist([row], pa.schema(kinds))
 
     return run
 
 
-def _block(ids: np.ndarray, exact: np.ndarray) -> pa.RecordBatch:
-    low = exact.min(axis=0)
-    width = (exact.max(axis=0) - low) // 256 + 1
-    cells = ((exact - low) // width).astype(np.uint8)
-    parts = [ids.astype(np.int64), exact.astype(np.int32), low, width, cells]
-    row = dict(zip(("ids", "exact", "low", "width", "cells"), (p.tobytes() for p in parts)))
-    schema = pa.schema(
-        [("n", pa.int32()), ("dims", pa.int32()), *[(name, pa.binary()) for name in row]]
-    )
-    return pa.RecordBatch.from_pylist([{"n": len(ids), "dims": exact.shape[1], **row}], schema)
-
-
-def search_block(queries: np.ndarray, own: np.ndarray, block: dict, k: int) -> Iterator[tuple[int, int, int]]:
-    """(query number, id, score) of each query's ``k`` best in a block.
+def candidates(queries: np.ndarray, own: np.ndarray, block: dict, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each query, the vectors of a block that can be among its ``k`` best.
 
-    ``own`` holds the queries' ids, which are left out. Equal scores go to the
-    smaller id.
+    Gives their places in the block with lower and upper bounds of the inner
+    product. ``own`` holds the queries' ids, which are left out.
     """
-    shape = block["n"], block["dims"]
     ids = np.frombuffer(block["ids"], np.int64)
-    exact = np.frombuffer(block["exact"], np.int32).reshape(shape)
-    low, width = np.frombuffer(block["low"], np.int64), np.frombuffer(block["width"], np.int64)
-    cells = np.frombuffer(block["cells"], np.uint8).reshape(shape)
-    reach = float(np.abs(queries).max(initial=0)) * float(max(np.abs(low).max(), np.abs(low + 256 * width).max()))
-    # floating-point products are exact up to 2^53, and much faster
-    kind = np.float64 if reach * shape[1] < 2**52 else np.int64
-    floor = queries.astype(kind) @ (low + cells * width).astype(kind).T
-    above = (np.maximum(queries, 0) * (width - 1)).sum(axis=1)
-    for number, query in enumerate(queries):
-        bound = floor[number] + above[number]
-        order = np.argsort(-bound, kind="stable")
-        best: list[tuple[int, int]] = []
-        size = STEP
-        for begin in _doubling(len(order)):
-            if len(best) == k and -best[-1][0] > bound[order[begin]]:
-                break
-            rows = order[begin : max(2 * begin, size)]
-            rows = rows[ids[rows] != own[number]]
-            scores = exact[rows].astype(np.int64) @ query
-            top = np.lexsort([ids[rows], -scores])[:k]
-            best = sorted(best + [(-int(scores[i]), int(ids[rows[i]])) for i in top])[:k]
-        yield from ((number, name, -score) for score, name in best)
-
-
-def _doubling(n: int) -> Iterator[int]:
-    """Starts of stretches that double in length: 0, STEP, 2 STEP, 4 STEP, ..."""
-    begin = 0
-    while begin < n:
-        yield begin
-        begin = 2 * begin or STEP
+    low = np.frombuffer(block["low"], np.int64).astype(float)
+    width = np.frombuffer(block["width"], np.uint64).astype(float)
+    cells = np.frombuffer(block["cells"], np.uint8).reshape(len(ids), -1)
+    queries = queries.astype(float)
+    corner = queries @ (low + cells * width).T
+    # more than rounding can change, however large the components are
+    slack = np.abs(queries) @ (np.abs(low) + 256 * width) * (len(low) + 8) * 2.0**-52
+    below = np.minimum(queries, 0) @ (width - 1) - slack
+    above = np.maximum(queries, 0) @ (width - 1) + slack
+    for number, name in enumerate(own):
+        places = np.flatnonzero(ids != name)
+        floor = corner[number, places] + below[number]
+        ceiling = corner[number, places] + above[number]
+        if len(places) > k:
+            kept = ceiling >= np.partition(floor, -k)[-k]
+            places, floor, ceiling = places[kept], floor[kept], ceiling[kept]
+        yield places, floor, ceiling
+
+
+def _inner_product(a: Column, b: Column) -> Column:
+    """Exact, as a decimal; null beyond 38 digits."""
+    found = []
+    for kind in ("long", "decimal(38,0)"):
+        products = F.zip_with(a, b, lambda x, y: F.try_multiply(x.cast(kind), y.cast(kind)).cast(kind))
+        total = F.aggregate(products, F.lit(0).cast(kind), lambda total, x: F.try_add(total, x).cast(kind))
+        found.append(total.cast("decimal(38,0)"))
+    return F.coalesce(*found)
 
 
 def top_inner_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
@@ -108,11 +100,17 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame
     Rows for which ``queries`` holds are the queries, all rows are candidates
     but those with the query's own id, and only vectors of one length are
     compared. Ties go to the smaller id. Repeated query rows each have their
-    results. With fewer candidates than ``k``, all are returned.
+    results. With fewer candidates than ``k``, all are returned. Ranks are right
+    for components of any size; a score that exceeds a long is null.
     """
+    exact = cut_lineage(vectors.select("id", "vector", F.monotonically_increasing_id().alias("row")))
+    asking = exact.filter(queries)
+    tasks = 1 + asking.count() // QUERIES
     # both sides are stored, as groups are made from the number of blocks
-    stored = cut_lineage(vectors.mapInArrow(_packed(BLOCK), PACKED))
-    asked = cut_lineage(vectors.filter(queries).repartition(8, "id").mapInArrow(_packed(QUERIES), PACKED))
+    cells = "n int, dims int, rows binary, ids binary, low binary, width binary, cells binary"
+    stored = cut_lineage(exact.mapInArrow(_packed(BLOCK, True), cells))
+    packed = asking.coalesce(tasks).mapInArrow(_packed(QUERIES, False), "n int, dims int, rows binary, ids binary, exact binary")
+    asked = cut_lineage(packed)
 
     def groups(blocks: DataFrame) -> Column:
         n = blocks.count()
@@ -122,39 +120,46 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame
     # blocks meet on a grid, so each side is copied once for every group of the other
     left = stored.select(
         "*",
-        F.pmod(F.xxhash64("ids"), n_stored).alias("row"),
+        F.pmod(F.xxhash64("rows"), n_stored).alias("line"),
         F.explode(F.sequence(F.lit(0), n_asked - 1)).alias("column"),
     )
     right = asked.select(
-        F.col("dims"),
-        F.col("n").alias("n_queries"),
+        "dims",
+        F.col("rows").alias("query_rows"),
         F.col("ids").alias("query_ids"),
         F.col("exact").alias("queries"),
-        F.pmod(F.xxhash64("ids"), n_asked).alias("column"),
-        F.explode(F.sequence(F.lit(0), n_stored - 1)).alias("row"),
+        F.pmod(F.xxhash64("rows"), n_asked).alias("column"),
+        F.explode(F.sequence(F.lit(0), n_stored - 1)).alias("line"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 pair = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                own = np.frombuffer(pair["query_ids"], np.int64)
-                asked = np.frombuffer(pair["queries"], np.int32).reshape(-1, pair["dims"]).astype(np.int64)
-                found = np.array(list(search_block(asked, own, pair, k)), np.int64).reshape(-1, 3)
-                block = int.from_bytes(pair["query_ids"][:8], "little", signed=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (np.full(len(found), block), found[:, 0], own[found[:, 0]], found[:, 1], found[:, 2])],
-                    ["block", "number", "query_id", "id", "score"],
-                )
-
-    met = left.join(right, ["row", "column", "dims"]).mapInArrow(
-        run, "block long, number long, query_id long, id long, score long"
+                rows, query_rows, own = (np.frombuffer(pair[c], np.int64) for c in ("rows", "query_rows", "query_ids"))
+                asked = np.frombuffer(pair["queries"], np.int64).reshape(-1, pair["dims"])
+                for query, (places, floor, ceiling) in zip(query_rows, candidates(asked, own, pair, k)):
+                    yield pa.RecordBatch.from_pydict(
+                        {"query": np.full(len(places), query), "row": rows[places], "floor": floor, "ceiling": ceiling}
+                    )
+
+    met = left.join(right, ["line", "column", "dims"])
+    bounds = cut_lineage(met.mapInArrow(run, "query long, row long, floor double, ceiling double"))
+    highest = F.row_number().over(W.partitionBy("query").orderBy(F.desc("floor")))
+    limits = bounds.withColumn("place", highest).filter(F.col("place") <= k).groupBy("query")
+    limits = limits.agg(F.min("floor").alias("least"), F.count("*").alias("n"))
+    possible = bounds.join(limits, "query").filter((F.col("n") < k) | (F.col("ceiling") >= F.col("least")))
+    scored = (
+        possible.select("query", "row")
+        .join(exact, "row")
+        .join(asking.select(F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("vector").alias("asked")), "query")
+        .select("query", "query_id", "row", "id", _inner_product(F.col("vector"), F.col("asked")).alias("score"))
     )
-    best_first = W.partitionBy("block", "number", "query_id").orderBy(F.desc("score"), "id")
+    best_first = W.partitionBy("query", "query_id").orderBy(F.desc("score"), "id", "row")
     return (
-        met.withColumn("rank", F.row_number().over(best_first))
+        scored.withColumn("rank", F.row_number().over(best_first))
         .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
+        .select("query_id", "rank", "id", F.col("score").try_cast("long").alias("score"))
     )
 
 
@@ -163,10 +168,7 @@ def closest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Components count as whole 256ths, rounded down.
     """
-    whole = F.transform(
-        "embedding",
-        lambda x: F.greatest(F.least(F.floor(x.cast("double") * 256), F.lit(LARGEST)), F.lit(-LARGEST)),
-    )
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = scan(spark, tables_dir, "embeddings").filter(is_whole("embedding") & F.col("vec_id").isNotNull())
     vectors = vectors.select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
     return top_inner_products(vectors, F.col("id") % 50 == 0, 5).withColumnRenamed("id", "vec_id")

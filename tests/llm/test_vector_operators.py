@@ -20,6 +20,20 @@ def test_top_k_equals_brute_force(spark):
     assert found == expected
 
 
+def test_top_k_of_components_of_any_size(spark):
+    draw = np.random.default_rng(9)
+    vectors = [[int(x) for x in v] for v in draw.normal(size=(200, 3)) * 10.0 ** draw.integers(0, 10, (200, 1))]
+    vectors[50:60] = [[300_000 * 256, 256]] * 5 + [[2**62, -(2**62), 2**61]] * 5
+    frame = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<long>")
+    found = {(r.query_id, r["rank"]): (r.id, r.score) for r in top_inner_products(frame, F.col("id") % 5 == 0, 3).collect()}
+    expected = {}
+    for q in range(0, 200, 5):
+        scores = [(-sum(x * y for x, y in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q and len(v) == len(vectors[q])]
+        for rank, (score, i) in enumerate(sorted(scores)[:3]):
+            expected[q, rank + 1] = i, -score if abs(score) < 2**63 else None
+    assert found == expected
+
+
 def test_links_of_vectors(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))
