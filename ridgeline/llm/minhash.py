@@ -248,11 +248,11 @@ def without_copies(documents: DataFrame) -> DataFrame:
 
     Of each component of near duplicates, the row with the smallest doc_id
     stays, the first such row in file order. Documents without words are no
-    copies of each other and all stay.
+    copies of each other and all stay. Rows stay in file order.
     """
     placed = file_order(documents)
     found = near_duplicates(placed.select("doc_id", "text", "_file", "_row"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_file", "_row")
     first = found.filter("n_shingles > 0").groupBy("vertex").agg(F.min(rank).alias("first"))
     kept = first.select("first._file", "first._row").union(found.filter("n_shingles = 0").select("_file", "_row"))
-    return placed.join(kept, ["_file", "_row"]).select(*documents.columns)
+    return placed.join(kept, ["_file", "_row"]).orderBy("_file", "_row").select(*documents.columns)

@@ -160,7 +160,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     Each turn of the mix that takes words of a document gives one row: the
     text as it is where all of it is taken, else the words taken, joined by
-    single spaces. ``n_chars``, where present, follows the text.
+    single spaces, with a line for each place of the text that they come from.
+    ``n_chars``, where present, follows the text.
     """
     placed, pieces = mix_sources(documents)
     turns = pieces.groupBy("_file", "_row", "turn").agg(
@@ -168,12 +169,21 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     )
     sizes = placed.select("_file", "_row", F.col("size").alias("_size"))
     chosen = turns.join(sizes, ["_file", "_row"]).drop("turn")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    cuts = F.transform(
-        "_cuts",
-        lambda c: F.array_join(F.slice(words, c["from"].cast("int") + 1, c["words"].cast("int")), " "),
-    )
-    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.array_join(cuts, " "))
+
+    def cut(words: Column) -> Column:
+        """The words taken; those from another place of the text begin a new line."""
+
+        def piece(c: Column, number: Column) -> Column:
+            before = F.get("_cuts", number - 1)
+            follows = before["from"] + before["words"] == c["from"]
+            gap = F.when(number == 0, "").when(follows, " ").otherwise("\n")
+            return F.concat(gap, F.array_join(F.slice(words, c["from"].cast("int") + 1, c["words"].cast("int")), " "))
+
+        return F.array_join(F.transform("_cuts", piece), "")
+
+    # as the one element of an array, the words of a text are split only once
+    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(F.transform(words, cut)[0])
     mixed = file_order(documents).join(chosen, ["_file", "_row"]).withColumn("text", text)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))

@@ -80,8 +80,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = LABELL
     return fit(values, np.array(found.column("quality").to_pylist(), float))
 
 
-def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``documents`` with ``score``, the probability of good quality.
+def score_quality(documents: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
+    """``documents`` with the probability of good quality in ``column``.
 
     Every text is scored whole; null and empty texts have the score of an
     empty text. A column of the same name is replaced.
@@ -91,10 +91,10 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
         for batch in batches:
             values = [features(t and t.encode()) for t in batch.column("text").to_pylist()]
             scores = model.score(np.array(values).reshape(-1, N_FEATURES))
-            yield batch.append_column("score", pa.array(scores, pa.float64()))
+            yield batch.append_column(column, pa.array(scores, pa.float64()))
 
-    documents = documents.drop("score")
-    schema = T.StructType([*documents.schema.fields, T.StructField("score", T.DoubleType())])
+    documents = documents.drop(column)
+    schema = T.StructType([*documents.schema.fields, T.StructField(column, T.DoubleType())])
     return documents.mapInArrow(run, schema)
 
 
@@ -120,5 +120,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that are more likely of poor quality."""
-    scored = score_quality(documents, fit_quality(documents, labels))
-    return scored.filter("score >= 0.5").select(*documents.columns)
+    scored = score_quality(documents, fit_quality(documents, labels), "_quality_score")
+    return scored.filter("_quality_score >= 0.5").select(*documents.columns)
