@@ -1,11 +1,11 @@
 """Mixing sources to target weights.
 
 The words of each source form one long stream, packed into blocks of a fixed
-length. A source's target says how many slots of the mix it fills. Each slot
-draws its output shard, which makes the source counts of a shard a multinomial
-draw, and takes the block that a pseudorandom permutation of the source's
-blocks gives for the slot's number. Slots and blocks then meet in a join by
-block number.
+length. A source's target says how many slots of the mix it fills, and a
+multinomial draw says how many of them each output shard gets. The slots of a
+source are numbered shard after shard, and a pseudorandom permutation of the
+source's blocks gives each slot its block. Slots and documents then meet in a
+join by block number.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ SHARE = 1.5
 MOST_REPEATS = 2
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
-#: Multipliers of the permutations: primes above any expected block count.
-PRIMES = (4_294_967_291, 4_294_967_279)
-#: Slots that one row of the slot table expands into.
-SLOTS_PER_ROW = 16_384
+#: Blocks that one row of the block table expands into, and about as many as
+#: one task puts in their permuted order.
+BLOCKS_PER_ROW = 16_384
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -62,18 +61,39 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _permuted(slot: Column, blocks: Column, source: Column, turn: Column) -> Column:
-    """Block number for a slot: a permutation of the source's full blocks.
+def _permuted(targets: DataFrame) -> DataFrame:
+    """Every block of every source with its ``slot`` in each turn.
 
-    The last block may be short and keeps its place, so slot k always starts
-    after k full blocks.
+    The order of hashes is the permutation. Only the last block of a source,
+    which may be short, keeps its place, so slot k always starts after k full
+    blocks.
     """
-    full = F.greatest(blocks - 1, F.lit(1))
-    step = F.pmod(F.when(full % PRIMES[0] == 0, PRIMES[1]).otherwise(PRIMES[0]), full)
-    shift = F.pmod(F.xxhash64(source, turn), full)
-    # decimal keeps the product exact for any number of blocks
-    moved = (slot.cast("decimal(19,0)") * step.cast("decimal(19,0)") + shift) % full
-    return F.when(slot == blocks - 1, slot).otherwise(moved.cast("long"))
+    blocks = targets.filter("source_size > 0").select(
+        "source",
+        "source_size",
+        F.round("target").cast("long").alias("wanted"),
+        F.ceil(F.col("source_size") / BLOCK).alias("blocks"),
+        F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("turn"),
+    )
+    left = F.least(F.col("wanted") - F.col("turn") * F.col("source_size"), "source_size")
+    rows = (
+        blocks.withColumn("left", left)
+        .filter("left > 0")
+        .withColumn("row", F.explode(F.expr(f"sequence(0L, (blocks - 1) div {BLOCKS_PER_ROW})")))
+        .repartition("source", "turn", "row")
+    )
+    first = F.col("row") * BLOCKS_PER_ROW
+    last = F.least(first + BLOCKS_PER_ROW, "blocks") - 1
+    parts = F.ceil(F.col("blocks") / BLOCKS_PER_ROW)
+    draw = F.shiftrightunsigned(F.xxhash64("source", "turn", "block"), 33)
+    spread = F.floor(F.col("draw") * parts / 2**31)
+    numbered = (
+        rows.withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("draw", draw)
+        .withColumn("part", F.when(F.col("block") == F.col("blocks") - 1, parts).otherwise(spread))
+        .select("source", "turn", "left", "block", "draw", "part")
+    )
+    return running_totals(numbered, {"slot": F.lit(1)}, ["part"], ["draw", "block"], ["source", "turn"])
 
 
 def draw_slots(targets: DataFrame, shards: int) -> DataFrame:
@@ -82,28 +102,24 @@ def draw_slots(targets: DataFrame, shards: int) -> DataFrame:
     Turn 0 goes through a source's blocks once, turn 1 a second time. Only the
     last slot of a source takes less than its block, so that the source's
     words meet the rounded target exactly.
+
+    Each slot of a source is one trial of a multinomial draw in which all
+    shards are equally likely. A shard gets as many slots as it has drawn,
+    next to each other, so its blocks are chosen by the permutation alone.
     """
-    size, wanted = F.col("source_size"), F.round("target").cast("long")
-    blocks = F.ceil(size / BLOCK)
-    rows = (
-        targets.filter(size > 0)
-        .withColumn("blocks", blocks)
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
-        .withColumn("left", F.least(wanted - F.col("turn") * size, size))
-        .filter("left > 0")
-        .withColumn("stretch", F.explode(F.expr(f"sequence(0L, (left - 1) div {BLOCK * SLOTS_PER_ROW})")))
-        .repartition("source", "turn", "stretch")
-    )
-    first = F.col("stretch") * SLOTS_PER_ROW
-    last = F.least(first + SLOTS_PER_ROW - 1, F.floor((F.col("left") - 1) / BLOCK))
-    return rows.withColumn("slot", F.explode(F.sequence(first, last))).select(
-        "source",
-        "turn",
-        "slot",
-        F.pmod(F.xxhash64("source", "turn", "slot", F.lit("shard")), F.lit(shards)).cast("int").alias("shard"),
-        _permuted(F.col("slot"), F.col("blocks"), F.col("source"), F.col("turn")).alias("block"),
-        F.least(F.col("left") - F.col("slot") * BLOCK, F.lit(BLOCK)).alias("take"),
+    take = F.least(F.col("left") - F.col("slot") * BLOCK, F.lit(BLOCK))
+    slots = cut_lineage(_permuted(targets).withColumn("take", take).filter("take > 0"))
+    trial = F.pmod(F.xxhash64(F.lit("shard"), "source", "turn", "slot"), F.lit(shards)).cast("int")
+    drawn = slots.groupBy("source", "turn", trial.alias("shard")).agg(F.count("*").alias("n"))
+    upto = W.partitionBy("source", "turn").orderBy("shard")
+    ends = (
+        drawn.withColumn("end", F.sum("n").over(upto))
+        .groupBy(F.col("source").alias("_source"), F.col("turn").alias("_turn"))
+        .agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("ends"))
     )
+    shard = F.filter("ends", lambda e: e["end"] > F.col("slot"))[0]["shard"]
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn"))
+    return slots.join(ends, same).select("source", "turn", "slot", shard.alias("shard"), "block", "take")
 
 
 def mix_sources(documents: DataFrame, shards: int = 16) -> tuple[DataFrame, DataFrame]:
@@ -155,16 +171,21 @@ def mix_sources(documents: DataFrame, shards: int = 16) -> tuple[DataFrame, Data
     return placed, pieces.filter("words > 0")
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, shard_column: str | None = None) -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
     Each turn of the mix that takes words of a document gives one row: the
     text as it is where all of it is taken, else the words taken, joined by
     single spaces, with a line for each place of the text that they come from.
     ``n_chars``, where present, follows the text.
+
+    With ``shard_column``, each output shard gets rows of its own, holding the
+    words that it takes, and the column of that name says which shard it is.
+    The table can then be written partitioned by it.
     """
     placed, pieces = mix_sources(documents)
-    turns = pieces.groupBy("_file", "_row", "turn").agg(
+    shard = [] if shard_column is None else ["shard"]
+    turns = pieces.groupBy("_file", "_row", "turn", *[F.col(c).alias("_shard") for c in shard]).agg(
         F.sum("words").alias("_taken"), F.sort_array(F.collect_list(F.struct("from", "words"))).alias("_cuts")
     )
     sizes = placed.select("_file", "_row", F.col("size").alias("_size"))
@@ -187,13 +208,22 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     mixed = file_order(documents).join(chosen, ["_file", "_row"]).withColumn("text", text)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*documents.columns)
+    kept = [c for c in documents.columns if c != shard_column]
+    return mixed.select(*kept, *[F.col("_shard").alias(shard_column) for _ in shard])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix of all documents takes."""
+    """How many words of each document the mix takes, in all and for each output shard."""
     placed, pieces = mix_sources(scan(spark, tables_dir, "documents"))
-    taken = pieces.groupBy("_file", "_row").agg(F.sum("words").alias("taken"))
+    by_shard = pieces.groupBy("_file", "_row", "shard").agg(F.sum("words").alias("words"))
+    taken = by_shard.groupBy("_file", "_row").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards")
+    )
     return placed.join(taken, ["_file", "_row"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array()).alias("shards"),
     )
