@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 
 from ridgeline.llm.shingles import shingles
 from ridgeline.llm.tables import file_order, scan
+from ridgeline.llm.vertices import name_components
 from ridgeline.operators.components import connected_components
-from ridgeline.operators.joins import broadcast_if_small
+from ridgeline.operators.joins import broadcast_if_small, skew_safe_join
 from ridgeline.sources.storage import cut_lineage
 
 #: Signature bands and the coordinates in each. Documents as similar as 0.8
@@ -98,28 +99,37 @@ def _similar(width: int, percent: int):
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without text, with ``n_shingles`` and ``component_id``.
+    """``documents`` without text, with ``n_shingles``, ``vertex`` and ``component_id``.
 
     Two documents are linked where the intersection of their sets of
     ``width``-word shingles is at least ``percent`` hundredths of the union.
-    ``component_id`` is the smallest doc_id that links reach.
+    ``component_id`` is the smallest doc_id that links reach, and ``vertex``
+    names the component; it is null without words.
 
     Texts that are null or have no words have no shingles and link with
     nothing. Rows with the same doc_id count separately. A null doc_id gives
-    way to any other as component_id. Columns other than doc_id and text are
-    carried along; ``vertex`` names the component and is null without words.
+    way to any other as component_id. Other columns stay, but those of the new
+    names are replaced.
     """
-    texts = documents.withColumn("text", F.col("text").cast("binary")).withColumn("text_hash", F.xxhash64("text"))
+    new = ["n_shingles", "vertex", "component_id"]
+    texts = documents.select(
+        "doc_id",
+        F.struct(*[c for c in documents.columns if c not in ("text", *new)]).alias("kept"),
+        F.col("text").cast("binary").alias("text"),
+        F.xxhash64(F.col("text").cast("binary")).alias("text_hash"),
+    )
     schema = texts.drop("text").schema.add("n_shingles", "long").add("vertex", "binary")
     schema = schema.add("bands", T.ArrayType(T.LongType()))
     sketches = cut_lineage(texts.mapInArrow(_sketches(width), schema))
-    edges = _links(texts, sketches.filter("n_shingles > 0"), width, percent)
-    components = connected_components(edges).withColumnRenamed("node", "vertex")
-    rows = sketches.drop("bands", "text_hash").join(components, "vertex", "left")
-    rows = rows.withColumn("vertex", F.coalesce("component", "vertex")).drop("component")
-    least = rows.filter("n_shingles > 0").groupBy("vertex").agg(F.min("doc_id").alias("component_id"))
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    return rows.join(least, "vertex", "left").withColumn("component_id", F.coalesce("component_id", alone))
+    with_words = sketches.filter("n_shingles > 0")
+    edges = _links(texts.drop("kept"), with_words.drop("kept"), width, percent)
+    least = with_words.groupBy("vertex").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    named = name_components(least, connected_components(edges))
+    found = skew_safe_join(with_words.drop("bands"), named, "vertex", "copies", "doc_id")
+    alone = sketches.filter("n_shingles = 0")
+    return found.select("kept.*", "n_shingles", F.col("component").alias("vertex"), "component_id").union(
+        alone.select("kept.*", "n_shingles", "vertex", F.col("doc_id").alias("component_id"))
+    )
 
 
 def _links(texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:

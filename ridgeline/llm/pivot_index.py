@@ -17,10 +17,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.llm.tables import scan
 from ridgeline.llm.vectors import is_whole
+from ridgeline.llm.vertices import name_components
 from ridgeline.operators.components import connected_components
+from ridgeline.operators.joins import skew_safe_join
 from ridgeline.sources.storage import cut_lineage
 
 #: Pivots, at most 64 so that a set of them is one long; the nearest ones that
@@ -141,11 +144,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     ``component_id`` is the smallest id that links reach. A vector that is
     null, zero, or holds null or non-finite components links with nothing, as
     does one without label. Repeated ids are separate vectors. Every vector is
-    indexed; only pivots come from a sample of ``SAMPLE`` vectors.
+    indexed; only pivots come from a sample of ``SAMPLE`` vectors. Other columns
+    stay, but those of the new names are replaced.
     """
+    columns = [c for c in vectors.columns if c not in ("n_links", "component_id")]
+    others = F.struct(*[c for c in columns if c not in ("label", "vector")]).alias("kept")
     norm = F.exists("vector", lambda x: x != 0)
     sound = is_whole("vector") & norm & F.col("label").isNotNull()
-    whole = vectors.filter(sound)
+    whole = vectors.filter(sound).select("id", "label", "vector", others)
     share = min(1.0, SAMPLE / max(1, whole.count()))
     drawn = F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000
     sample = whole.filter(drawn).select("vector").distinct().toArrow().column("vector").to_pylist()
@@ -153,13 +159,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     pivots = {n: choose_pivots(_unit(np.array(sorted(v for v in sample if len(v) == n), float))) for n in lengths}
     shared = {n: min(SHARED, len(known)) for n, known in pivots.items()}
 
-    described = cut_lineage(
-        whole.mapInArrow(_described(pivots), f"{_ddl(whole)}, vertex binary, near long, lists array<long>")
-    )
+    schema = T.StructType(list(whole.schema)).add("vertex", "binary").add("near", "long").add("lists", T.ArrayType(T.LongType()))
+    described = cut_lineage(whole.mapInArrow(_described(pivots), schema))
     vertices = described.groupBy("vertex").agg(
-        F.count("*").alias("copies"), F.min(F.struct("label", "near", "vector", "lists")).alias("row")
+        F.count("*").alias("copies"), F.min("id").alias("least"), F.min(F.struct("label", "near", "vector", "lists")).alias("row")
     )
-    vertices = cut_lineage(vertices.select("vertex", "copies", "row.*"))
+    vertices = cut_lineage(vertices.select("vertex", "copies", "least", "row.*"))
     listed = vertices.select("vertex", "label", F.explode("lists").alias("list"))
     parts = listed.groupBy("label", "list").agg(F.ceil(F.count("*") / PART).alias("parts"), F.count("*").alias("n"))
     members = listed.join(parts.filter("n > 1"), ["label", "list"])
@@ -172,7 +177,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     )
     cells = max(1, members.count() // ROWS_PER_CELL)
     compared = (
-        members.join(vertices.drop("lists"), "vertex")
+        members.join(vertices.drop("lists", "least"), "vertex")
         .withColumn("cell", F.pmod(F.xxhash64("label", "list", "one", "two"), F.lit(max(cells, 16))))
         .groupBy("cell")
         .applyInPandas(_compared(least, shared), "vertex binary, root binary, links long")
@@ -180,25 +185,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     compared = cut_lineage(compared)
     links = compared.groupBy("vertex").agg(F.sum("links").alias("links"))
     components = connected_components(compared.select(F.col("vertex").alias("a"), F.col("root").alias("b")))
-    known = (
-        vertices.select("vertex", "copies")
-        .join(links, "vertex", "left")
-        .join(components.withColumnRenamed("node", "vertex"), "vertex", "left")
-        .select(
-            "vertex",
-            F.coalesce("component", "vertex").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-    )
-    placed = described.drop("near", "lists").join(known, "vertex")
-    least_id = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = placed.join(least_id, "component").select(*vectors.columns, "n_links", "component_id")
+    linked = vertices.select("vertex", "copies", "least").join(links, "vertex", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    known = name_components(linked.withColumn("n_links", n_links).drop("links"), components)
+    found = skew_safe_join(described.drop("near", "lists"), known, "vertex", "copies", "id")
+    place = lambda c: F.col(c) if c in ("label", "vector") else F.col("kept")[c].alias(c)
     alone = vectors.filter(~F.coalesce(sound, F.lit(False)))
-    return found.union(alone.select("*", F.lit(0).cast("long"), F.col("id")))
-
-
-def _ddl(table: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes)
+    return found.select(*map(place, columns), "n_links", "component_id").union(
+        alone.select(*columns, F.lit(0).cast("long"), F.col("id"))
+    )
 
 
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,34 @@ def test_every_separate_pair_of_near_copies_links(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_near_copies_equal_brute_force_and_keep_columns_of_any_name(spark):
+    # made-up texts: a third are one text, others differ from it or each other by some words
+    draw = np.random.default_rng(8)
+    bases = [[f"b{b}w{j}" for j in range(30)] for b in range(12)]
+    texts = ["the same text for many rows"] * 60
+    for i in range(120):
+        words = list(bases[i % 12])
+        for place in draw.integers(0, 30, draw.integers(0, 4)):
+            words[place] = f"new{draw.integers(0, 5)}"
+        texts.append(" ".join(words))
+    names = ["vertex", "bands", "component", "text_hash", "kept", "copies", "least"]
+    rows = [(i, text, *[f"{n}{i}" for n in names]) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(n + ' string' for n in names)}")
+    found = near_duplicates(frame, width=2).collect()
+
+    sets = [set(zip(text.split(), text.split()[1:])) for text in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        before = list(least)
+        for a, one in enumerate(sets):
+            near = [least[b] for b, two in enumerate(sets) if 100 * len(one & two) >= 80 * len(one | two)]
+            least[a] = min(near)
+        if least == before:
+            break
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+    assert {r.doc_id: tuple(r[n] for n in names[1:]) for r in found} == {r[0]: r[3:] for r in rows}
+
+
 def test_word_order_tells_target_texts(spark, tmp_path):
     # made-up texts of the same words; target texts have them in one order, all others in the reverse one
     words = [f"word{i}" for i in range(40)]

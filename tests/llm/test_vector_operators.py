@@ -56,3 +56,13 @@ def test_a_vector_of_another_length_leaves_links_alone(spark):
     frame = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "id long, label int, vector array<double>")
     found = {r.id: (r.n_links, r.component_id) for r in near_duplicate_vectors(frame).collect()}
     assert found == {i: (1, i % 30) for i in range(60)} | {60: (0, 60)}
+
+
+def test_links_keep_columns_of_any_name(spark):
+    names = ["near", "component", "vertex", "lists", "copies", "least", "kept", "links"]
+    rows = [(i, 0, [1.0, 0.1 * (i % 3)], *[f"{n}{i}" for n in names]) for i in range(30)] + [(30, 0, None, *names)]
+    frame = spark.createDataFrame(rows, f"id long, label int, vector array<double>, {', '.join(n + ' string' for n in names)}")
+    found = near_duplicate_vectors(frame)
+    assert found.columns == [*frame.columns, "n_links", "component_id"]
+    kept = {r.id: tuple(r)[: len(frame.columns)] for r in found.collect()}
+    assert kept == {r[0]: r for r in rows}
