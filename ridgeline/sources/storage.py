@@ -145,3 +145,16 @@ def latest_version(spark: SparkSession, table_dir: str) -> str:
         ):
             return f"{table_dir.rstrip('/')}/{name}"
     raise FileNotFoundError(f"no committed version under {table_dir}")
+
+
+def committed_parts(spark: SparkSession, table_dir: str, key: str) -> dict[str, str]:
+    """The newest committed version of each part of a table, by the part's name.
+
+    Parts lie in folders ``key=name`` under ``table_dir``, each written as
+    versions of its own (see ``new_version``). A table without any is empty.
+    """
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{key}=*/version=*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(st.getPath().getParent().toString() for st in fs.globStatus(done) or [])
+    return {path.split("/")[-2].removeprefix(f"{key}="): path for path in versions}
