@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.geo import haversine_km
 from ridgeline.operators.dedup import distinct_by_key
 from ridgeline.operators.joins import broadcast_if_small
-from ridgeline.operators.nearby import cubes_within, own_cube, slices_at, slices_over
+from ridgeline.operators.nearby import cubes_within, levels_for, own_cube, slices_at, slices_over
 from ridgeline.sources.storage import replace_table, table_folder
 from ridgeline.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def overlapping_works(works: DataFrame, max_km: float = 1) -> DataFrame:
         works.where("end_time is null or end_time > start_time"), "work_id", ["start_time", "end_time", "start_lat", "start_lng"]
     )
     first, last = works.agg(F.min(_day(F.col("start_time"))), F.max(_day(F.col("start_time")))).first()
-    levels = ((last or 0) - (first or 0) + 1).bit_length()
+    levels = levels_for((last or 0) - (first or 0) + 1)
     place = F.col("start_lat"), F.col("start_lng"), max_km
     begins = _day(F.col("start_time"))
     ends = F.least(_day(F.col("end_time")), F.lit(last))

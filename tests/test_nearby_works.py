@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.nearby import slices_at, slices_over
+from ridgeline.operators.nearby import STEP, levels_for, slices_at, slices_over
 from ridgeline.plans import nearby_works as nw
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 
@@ -42,3 +42,12 @@ def test_overlaps_across_the_date_line_and_without_end(spark):
     found = {(r.work_id, r.other_work_id): r.overlap_end for r in nw.overlapping_works(works).collect()}
     assert found == {("a", "b"): rows[1][2], ("b", "c"): None, ("b", "d"): rows[3][2], ("c", "d"): rows[3][2]}
     assert nw.overlapping_works(works.limit(0)).count() == 0
+
+
+def test_moments_of_many_years_need_few_slices(spark):
+    days = 4000
+    assert levels_for(days) == 4
+    assert spark.range(1).select(F.size(slices_at(F.lit(17), levels_for(days)))).first()[0] == 4
+    whole = spark.range(1).select(F.inline(slices_over(F.lit(-1), F.lit(days - 2), levels_for(days)))).collect()
+    held = sorted(m for level, number in whole for m in range(number << STEP * level, (number + 1) << STEP * level))
+    assert held == list(range(-1, days - 1)) and len(whole) <= 2 * 7 * 4
