@@ -10,10 +10,10 @@ its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -32,19 +32,24 @@ from ridgeline.sources.storage import cut_lineage
 CAPACITY, END = 4096, 1
 #: Pieces that are ranked together: this many consecutive ones, as a power of 2.
 RANKED = 12
-#: Bytes of a text that are split into words at a time.
-STRETCH = 1 << 20
+#: Bytes of texts, about, whose words are looked up together.
+STRETCH = 1 << 22
 #: Words whose ids are remembered; beyond that, remembering starts anew.
 WORDS = 1 << 20
 
-_SPACE = re.compile(rb"\s")
+
+def _edges(sizes: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of these sizes begin, and where the last one ends."""
+    return np.append(0, np.cumsum(sizes))
 
 
 class WordIds(dict):
     """Token ids of texts, with every different word encoded only once.
 
     No token and no rule of these tokenizers reaches across white space, so the
-    ids of a text are those of its words one after another.
+    ids of a text are those of its words one after another. Nor do they reach from
+    a letter to the full stops and commas that end a word, so "word", "word," and
+    "word." are encoded as one word and two endings.
     """
 
     def __init__(self, tokenizer: str):
@@ -53,45 +58,61 @@ class WordIds(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.unknown: list[bytes] = []
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        self.unknown.append(word)
-        self[word] = len(self)
-        return self[word]
-
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        ids, sizes = self.joined(pa.array(texts, pa.binary()))
+        ends = np.cumsum(sizes)
+        return [ids[end - size : end] for end, size in zip(ends, sizes)]
+
+    def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (binary, UTF-8) in one array, and how many each text has."""
         if len(self) > WORDS:
             self.forget()
-        numbers = [self._numbers(text) for text in texts]
-        if self.unknown:
-            self._learn([word.decode() for word in self.unknown])
-            self.unknown = []
-        return [self._joined(n) for n in numbers]
-
-    def _numbers(self, text: bytes) -> np.ndarray:
-        parts, begin = [np.empty(0, np.int64)], 0
-        while begin < len(text):
-            space = _SPACE.search(text, begin + STRETCH)
-            end = space.start() if space else len(text)
-            parts.append(np.fromiter(map(self.__getitem__, text[begin:end].split()), np.int64))
-            begin = end
-        return np.concatenate(parts)
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, b"").cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in different if word not in self])
+        numbers = self._numbers(different)[words.indices.to_numpy()]
+        ids, sizes = self._gather(numbers)
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
+        return ids, np.diff(_edges(sizes)[last], prepend=0)
+
+    def _numbers(self, words: Iterable[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64)
+
+    def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begins, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        before = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(begins - before, sizes) + np.arange(sizes.sum())], sizes
 
     def _learn(self, words: list[str]) -> None:
+        ended, parts = [], {}
+        for word in words:
+            stem = word.rstrip(".,")
+            # only letters that every version of Unicode knows as such
+            if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1] < "\u0530":
+                ended.append(word)
+                parts[stem] = parts[word[len(stem) :]] = None
+            else:
+                parts[word] = None
+        self._add(new := [part for part in parts if part not in self], *self._encoded(new))
+        pairs = ((stem := word.rstrip(".,"), word[len(stem) :]) for word in ended)
+        ids, sizes = self._gather(self._numbers(chain.from_iterable(pairs)))
+        self._add(ended, ids, sizes.reshape(-1, 2).sum(axis=1))
+
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.update(zip(words, range(len(self), len(self) + len(words))))
+        self.ids = np.append(self.ids, ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encodes words as one text, which is faster, and tells their ids apart by place."""
         found = self.library.encode(" ".join(words), add_special_tokens=False)
         begins = np.cumsum([0, *(len(word) + 1 for word in words)])
         places = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
-        self.ids = np.append(self.ids, np.array(found.ids, np.uint32))
-        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(places, begins[1:]))
-
-    def _joined(self, numbers: np.ndarray) -> np.ndarray:
-        begins, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        before = np.cumsum(sizes) - sizes
-        return self.ids[np.repeat(begins - before, sizes) + np.arange(sizes.sum())]
+        return np.array(found.ids, np.uint32), np.diff(np.searchsorted(places, begins))
 
 
 @cache
@@ -124,18 +145,20 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
         for batch in batches:
             others, texts = batch.drop_columns(["text"]), batch.column("text")
             bytes_before = np.cumsum([0, *pc.fill_null(pc.binary_length(texts), 0).to_numpy()[:-1]])
-            stretches = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(bytes_before // STRETCH)) + 1)
-            found = (ids for s in stretches for ids in words.encode([texts[i].as_py() or b"" for i in s.tolist()]))
-            for row, ids in enumerate(found):
-                ids = np.append(ids, np.uint32(END)).astype("<u4")
-                starts = np.arange(0, len(ids), capacity)
-                pieces = [ids[s : s + capacity] for s in starts]
-                out = others.take(pa.array(np.full(len(starts), row)))
+            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(bytes_before // STRETCH)) + 1):
+                ids, sizes = words.joined(texts.take(pa.array(rows)))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), END).astype("<u4"), sizes + 1
+                counts = -(-sizes // capacity)
+                piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = piece * capacity
+                lengths = np.minimum(np.repeat(sizes, counts) - starts, capacity)
+                edges = pa.array(_edges(lengths) * 4, pa.int32())
+                out = others.take(pa.array(np.repeat(rows, counts)))
                 for column in (
-                    pa.array(np.arange(len(starts)), pa.int32()),
+                    pa.array(piece, pa.int32()),
                     pa.array(starts, pa.int64()),
-                    pa.array([len(p) for p in pieces], pa.int64()),
-                    pa.array([p.tobytes() for p in pieces], pa.binary()),
+                    pa.array(lengths, pa.int64()),
+                    pa.Array.from_buffers(pa.binary(), len(piece), [None, edges.buffers()[1], pa.py_buffer(ids)]),
                 ):
                     out = out.append_column(schema.names[out.num_columns], column)
                 yield out

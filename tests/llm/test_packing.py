@@ -87,3 +87,21 @@ def test_words_next_to_odd_white_space():
     words, library = WordIds(tokenizer_text()), Tokenizer.from_str(tokenizer_text())
     found = words.encode([t.encode() for t in texts])
     assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_with_different_endings_is_encoded_once():
+    words, asked = WordIds(tokenizer_text()), []
+    library = words.library
+
+    class Recorder:
+        def encode(self, text, **options):
+            asked.extend(text.split())
+            return library.encode(text, **options)
+
+    words.library = Recorder()
+    # made-up text: endings after letters, marks, digits and signs
+    texts = ["river river, river. ", " brook., 7. I'll. é. é. ). ... <|endoftext|>.", "", "brook river,."]
+    found = words.encode([t.encode() for t in texts])
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert asked.count("river") == asked.count("brook") == 1
+    assert not any(word.startswith(("river", "brook")) and len(word) > 5 for word in asked)
